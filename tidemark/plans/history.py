@@ -237,3 +237,29 @@ def cell_presence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage.approx_distinct_cells(_cells(spark, tables_dir))
+
+
+# --------------------------------------------------------------------------- stepwise and retirement
+
+def historize_stepwise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History built pair by pair, as the monthly job walks it; audit counts
+    of every step are written beside it."""
+    from tidemark.operators.history_steps import historize_stepwise as walk
+
+    root = work_path(spark, "stepwise")
+    history, audit = walk(spark, _cells(spark, tables_dir), root)
+    audit.write.mode("overwrite").parquet(f"{root}/audit")
+    return history
+
+
+def retire_previous(spark: SparkSession, tables_dir: str, release: str = "202401") -> DataFrame:
+    """The history of ``release`` after a later release arrives.
+
+    The history is built from the releases up to ``release``; then ``release``
+    is retired in every state that has a later release.
+    """
+    cells = _cells(spark, tables_dir)
+    upto = hist.historize_cells(cells.where(F.col(hist.RELEASE) <= release))
+    later = cells.where(F.col(hist.RELEASE) > release).select(hist.STATE).distinct()
+    retired = hist.retire_release(upto.where(F.col(hist.RELEASE) == release), release, later)
+    return retired.select(hist.STATE, hist.ID, hist.RELEASE, "change_to", "actual")
