@@ -9,17 +9,23 @@ the fields, and headers are matched to data lines by a join on the member.
 
 from __future__ import annotations
 
+import sys
 import io
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.flags import TRACKED_FLAGS
 from tidemark.session import broadcast_if_small
 
+# The functions below run in executors' Python workers; shipping them by value
+# means the workers need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LINES_SCHEMA = "path string, member string, line_no bigint, line string"
 # Lines emitted per pandas batch while unpacking one archive.
 LINES_PER_BATCH = 50_000

@@ -8,13 +8,19 @@ into one row per link.
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The functions below run in executors' Python workers; shipping them by value
+# means the workers need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The anchor class string that marks a release archive download.
 DOWNLOAD_CLASS = "downloadLink Publication FTzip"
 
