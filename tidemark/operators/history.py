@@ -118,21 +118,30 @@ def keep_distinct_cells(cells: DataFrame, flags=TRACKED_FLAGS) -> tuple[DataFram
     rows within one (state, release), cannot be compared and is left out.
     Returns ``(kept, conflicts)``: kept has one row per (state, release, id)
     with the flags as delivered; conflicts lists (state, release, id) keys
-    whose rows disagree. The min/max aggregate is algebraic, so copies of a hot
-    row collapse on the map side before any shuffle.
+    whose rows disagree.
+
+    Rows of a key are all alike exactly when, for every compared column, the
+    smallest and largest value agree and the column is NULL in none or all of
+    them. Per-column min, max and count are fixed-width, algebraic aggregates:
+    they stay in a code-generated hash aggregate, and copies of a hot row
+    collapse on the map side before any shuffle.
     """
     key_cols = (STATE, RELEASE, ID)
-    fp = _payload_fingerprint(cells, set(key_cols) | set(flags))
-    payload = F.struct(*[F.col(c) for c in flags], fp.alias("_fp"))
-    grouped = (
-        cells.where(F.col(ID).isNotNull())
-        .select(*key_cols, payload.alias("_row"))
-        .groupBy(*key_cols)
-        .agg(F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))
-    )
-    same = F.col("_lo").eqNullSafe(F.col("_hi"))
-    kept = grouped.where(same).select(*key_cols, *[F.col(f"_lo.{c}").alias(c) for c in flags])
-    conflicts = grouped.where(~same).select(*key_cols)
+    compared = [*flags, "_fp"]
+    rows = cells.where(F.col(ID).isNotNull()).select(
+        *key_cols, *flags, _payload_fingerprint(cells, set(key_cols) | set(flags)).alias("_fp"))
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for c in compared:
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_k_{c}")]
+    grouped = rows.groupBy(*key_cols).agg(*aggs)
+    differs = [
+        ~F.col(f"_lo_{c}").eqNullSafe(F.col(f"_hi_{c}"))
+        | ((F.col(f"_k_{c}") > 0) & (F.col(f"_k_{c}") < F.col("_n")))
+        for c in compared
+    ]
+    conflict = reduce(lambda a, b: a | b, differs)
+    kept = grouped.where(~conflict).select(*key_cols, *[F.col(f"_lo_{c}").alias(c) for c in flags])
+    conflicts = grouped.where(conflict).select(*key_cols)
     return kept, conflicts
 
 
