@@ -225,8 +225,14 @@ def coverage_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage.coverage_change_summary(kept, hist.release_calendar(cells))
 
 
-def release_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return coverage.release_quality_report(_cells(spark, tables_dir))
+def release_quality_report(spark: SparkSession, tables_dir: str, side_table: str | None = None) -> DataFrame:
+    """Per state and release quality figures; the rows the history must leave
+    out (NULL ids, conflicting ids) are written to ``side_table``."""
+    cells = _cells(spark, tables_dir)
+    _, conflicts = hist.keep_distinct_cells(cells)
+    side_table = side_table or work_path(spark, "cell_quarantine")
+    hist.quarantined_cells(cells, conflicts).write.mode("overwrite").parquet(side_table)
+    return coverage.release_quality_report(cells)
 
 
 def cell_presence_history(spark: SparkSession, tables_dir: str) -> DataFrame:

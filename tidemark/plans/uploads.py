@@ -129,21 +129,29 @@ def upload_list_and_quarantine(spark: SparkSession, tables_dir: str, as_of=DEFAU
                                 _snapshots(spark, tables_dir), as_of)
 
 
-def build_upload_list(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The 16-column upload list that feeds the queue."""
+def build_upload_list(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
+                      side_table: str | None = None) -> DataFrame:
+    """The 16-column upload list that feeds the queue; rollups whose project
+    id text is not an integer are written to ``side_table``."""
+    rows, bad = upload_list_and_quarantine(spark, tables_dir, as_of)
+    bad.write.mode("overwrite").parquet(side_table or work_path(spark, "upload_list_quarantine"))
+    return rows
+
+
+def _upload_list(spark, tables_dir, as_of):
     return upload_list_and_quarantine(spark, tables_dir, as_of)[0]
 
 
 def fill_null_token(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return up.fill_null_token(build_upload_list(spark, tables_dir, as_of))
+    return up.fill_null_token(_upload_list(spark, tables_dir, as_of))
 
 
 def new_rows_by_key(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return q.new_rows_by_key(build_upload_list(spark, tables_dir, as_of), _queue(spark, tables_dir))
+    return q.new_rows_by_key(_upload_list(spark, tables_dir, as_of), _queue(spark, tables_dir))
 
 
 def new_rows_per_column(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return q.new_rows_per_column(build_upload_list(spark, tables_dir, as_of), _queue(spark, tables_dir))
+    return q.new_rows_per_column(_upload_list(spark, tables_dir, as_of), _queue(spark, tables_dir))
 
 
 def dedup_by_key(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

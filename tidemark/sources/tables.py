@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,3 +84,30 @@ def catalog_record(stats: DataFrame, table_name: str, run_date: dt.date | None =
 def append_catalog_record(record: DataFrame, metadata_path: str) -> None:
     """Append catalog rows to the metadata table."""
     record.coalesce(1).write.mode("append").parquet(metadata_path)
+
+
+def union_matching_tables(spark: SparkSession, include: str, exclude: str | None = None,
+                          database: str | None = None) -> DataFrame:
+    """All catalog tables whose name matches ``include`` and not ``exclude``
+    (case-insensitive regular expressions), as one input by column name, with
+    the table each row came from in ``source_table``."""
+    inc = re.compile(include, re.IGNORECASE)
+    exc = re.compile(exclude, re.IGNORECASE) if exclude else None
+    names = sorted(t.name for t in spark.catalog.listTables(database)
+                   if inc.search(t.name) and not (exc and exc.search(t.name)))
+    if not names:
+        raise ValueError(f"no table matches {include!r}")
+    qualify = (lambda n: f"{database}.{n}") if database else (lambda n: n)
+    parts = [spark.table(qualify(n)).withColumn("source_table", F.lit(n)) for n in names]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p, allowMissingColumns=True)
+    return out
+
+
+def align_columns(df: DataFrame, column_list: str) -> DataFrame:
+    """Name the columns of ``df`` by position from one comma-separated list."""
+    names = [n.strip() for n in column_list.split(",") if n.strip()]
+    if len(names) != len(df.columns):
+        raise ValueError(f"{len(names)} names for {len(df.columns)} columns")
+    return df.toDF(*names)
