@@ -146,9 +146,14 @@ def keep_distinct_cells(cells: DataFrame, flags=TRACKED_FLAGS) -> tuple[DataFram
 
 
 def quarantined_cells(cells: DataFrame, conflicts: DataFrame) -> DataFrame:
-    """Delivered rows the history leaves out, with the reason."""
+    """Delivered rows the history leaves out, with the reason.
+
+    Conflicting keys are normally few; after a size check they are broadcast,
+    so the delivered rows are filtered where they are read instead of being
+    shuffled.
+    """
     null_ids = cells.where(F.col(ID).isNull()).withColumn("reason", F.lit("null id"))
-    repeated = cells.join(conflicts, [STATE, RELEASE, ID], "left_semi").withColumn(
+    repeated = cells.join(broadcast_if_small(conflicts), [STATE, RELEASE, ID], "left_semi").withColumn(
         "reason", F.lit("conflicting rows")
     )
     return null_ids.unionByName(repeated)
