@@ -69,3 +69,33 @@ def test_zip_round_trip_and_types(spark):
     assert types[("f/a.zip", "umts")] == "double"
     assert types[("f/a.zip", "geom")] == "string"
     assert types[("f/b.zip", "nr_mmw")] == "bigint"
+
+
+def test_page_anchor_links_against_brute_force(spark, data_root):
+    import os
+    from html.parser import HTMLParser
+
+    from tidemark.plans.releases import page_anchor_links
+
+    tables = os.path.join(data_root, "odd")
+
+    class Hrefs(HTMLParser):
+        def __init__(self):
+            super().__init__()
+            self.found = []
+
+        def handle_starttag(self, tag, attrs):
+            d = dict(attrs)
+            if tag == "a" and d.get("href") is not None:
+                self.found.append(d["href"])
+
+    expected = []
+    for r in spark.read.parquet(os.path.join(tables, "pages.parquet")).collect():
+        if r["html"] is None:
+            continue
+        p = Hrefs()
+        p.feed(r["html"])
+        expected += [(r["page_id"], i + 1, h) for i, h in enumerate(p.found)]
+    got = [(r["page_id"], r["position"], r["href"]) for r in page_anchor_links(spark, tables).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+    assert got

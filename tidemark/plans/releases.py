@@ -211,3 +211,13 @@ def advance_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The state watermarks after an ingest run."""
     return spark.read.schema(MARKS_SCHEMA).parquet(_run_ingest(spark, tables_dir)["marks"])
 
+
+
+def page_anchor_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ``<a href>`` of the raw web pages (``pages``), any class, with its
+    1-based position in the page; the whole page is parsed."""
+    pages = read_table(spark, tables_dir, "pages")
+    found = pages.select("page_id", "url",
+                         html.attribute_values(F.col("html"), class_string=None).alias("_hrefs"))
+    return found.select("page_id", "url", F.posexplode("_hrefs").alias("position", "href")).select(
+        "page_id", "url", (F.col("position") + 1).cast("int").alias("position"), "href")
