@@ -34,6 +34,7 @@ from tidemark.operators.history import (
     code_releases,
     keep_distinct_cells,
 )
+from tidemark.session import release_small_sides
 from tidemark.sources.tables import path_exists, write_partitioned
 
 BATCH = "batch"
@@ -111,4 +112,5 @@ class HistoryStore:
         coded = code_releases(kept, calendar).where(_pairs_filter(sorted(affected)))
         write_partitioned(coded, self.history_path, [STATE, RELEASE], mode="overwrite", dynamic=True)
         calendar.unpersist()
+        release_small_sides()
         return sorted(affected)

@@ -16,7 +16,7 @@ from tidemark.functions.flags import TRACKED_FLAGS, normalized_flags
 from tidemark.functions.releases import day_before, first_day, open_end_date
 from tidemark.operators import history as hist
 from tidemark.operators import coverage
-from tidemark.session import read_table, work_path
+from tidemark.session import read_table, release_small_sides, work_path
 from tidemark.sources.tables import (
     append_catalog_record,
     catalog_record,
@@ -172,6 +172,7 @@ def run_historize(spark: SparkSession, cells: DataFrame, out_root: str, job: str
     append_catalog_record(catalog_record(stats, HISTORY_TABLE), f"{out_root}/metadata")
     register_table(spark, HISTORY_TABLE, history_path, table_comment(job, source))
     calendar.unpersist()
+    release_small_sides()
     return read_history(spark, history_path)
 
 

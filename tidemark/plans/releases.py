@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tidemark.functions.flags import TRACKED_FLAGS
 from tidemark.functions.links import dataset_name, file_name
 from tidemark.operators import links as lk
-from tidemark.session import broadcast_if_small, read_table, work_path
+from tidemark.session import broadcast_if_small, read_table, release_small_sides, work_path
 from tidemark.sources import archives as ar
 from tidemark.sources import html
 from tidemark.sources.tables import (
@@ -188,6 +188,7 @@ def ingest_releases_job(spark: SparkSession, pages: DataFrame, archives: DataFra
                        F.count_distinct("partitioned").cast("int").alias("states"))
     append_catalog_record(catalog_record(stats, DELIVERIES_TABLE, dt.date.today()), f"{work_root}/metadata")
     register_table(spark, DELIVERIES_TABLE, deliveries_path, table_comment(job, source))
+    release_small_sides()
     return {"deliveries": deliveries_path, "marks": marks_path, "loaded": staged}
 
 

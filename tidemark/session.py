@@ -77,13 +77,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+_CACHED_SIDES: list[DataFrame] = []
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting that it is small.
 
-    The count runs once on the (cached) side; above the bound the side is left
-    to the planner, which shuffles both inputs instead.
+    The count runs once on the cached side, so its input is read once; above
+    the bound the side is left to the planner, which shuffles both inputs
+    instead. Jobs call ``release_small_sides`` when they are done.
     """
     df = df.cache()
+    _CACHED_SIDES.append(df)
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def release_small_sides() -> None:
+    """Drop the cached sides of finished jobs (a later use recomputes them)."""
+    while _CACHED_SIDES:
+        _CACHED_SIDES.pop().unpersist()
