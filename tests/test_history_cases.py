@@ -12,7 +12,8 @@ from tidemark.operators.history_store import HistoryStore
 SCHEMA = ("id bigint, partitioned int, change_from string, gsm_out double, lte double, umts double, nr double, "
           "nr_dss double, nr_nsa_sa double, nr_sa double, geom string")
 
-# id -> lte in 202310, 202401, 202404 ("-" = absent), and the expected codes.
+# Made-up cells for the test. id -> lte in 202310, 202401, 202404 ("-" = absent),
+# and the expected codes.
 CASES = {
     1: (("1", "1", "1"), ("202310", "202310", "202401")),
     2: (("0", "1", "1"), ("202310", "202401", "202401")),

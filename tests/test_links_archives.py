@@ -5,6 +5,8 @@ from tidemark.operators import links as lk
 from tidemark.sources import archives as ar
 from tidemark.sources import html
 
+# A made-up download page for the test: anchors of several classes and a
+# state name in the wrong case.
 PAGE = (
     '<html><body><a class="downloadLink Publication FTzip" href="/dl/202404_Data_Sachsen.zip">a</a>'
     '<a class="downloadLink Publication FTpdf" href="/dl/202404_Method.pdf">b</a>'
@@ -48,6 +50,7 @@ def _zip(members: dict) -> bytes:
 
 
 def test_zip_round_trip_and_types(spark):
+    # Made-up release files for the test, with empty fields quoted and unquoted.
     good = "id,gsm_out,lte,umts,nr,nr_dss,nr_nsa_sa,nr_sa,geom,nr_gesamt,nr_alle\r\n" \
            '1,1,0,,0,0,0,0,"POLYGON((0 0, 1 1))",1,1\r\n2,0,1,0,0,0,0,0,"",,0\r\n3,0,1,0,0,0,0,0,,0,0\r\n'
     extra = "id,gsm_out,lte,umts,nr,nr_dss,nr_nsa_sa,nr_sa,geom,nr_gesamt,nr_alle,nr_mmw\r\n" \

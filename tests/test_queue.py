@@ -4,6 +4,7 @@ SRC = "fod_id int, vs string, uploaded string, antragsteller string"
 
 
 def test_diff_by_key_and_per_column(spark):
+    # Made-up queue keys and upload-list rows for the test.
     target = spark.createDataFrame([(1, "101", "t1"), (2, "210", "t2")], "fod_id int, vs string, uploaded string")
     source = spark.createDataFrame([
         (1, "101", "t1", "a"), (1, "325", "t3", "b"), (3, "101", "t4", "c"), (1, "210", "t2", "d"),
