@@ -12,7 +12,8 @@ those releases can change:
 
 Those releases are recomputed from the deliveries of themselves and their
 predecessors and written back with dynamic partition overwrite; every other
-partition keeps its files. Each step is idempotent: a batch is written under
+partition keeps its files. The release calendar comes from a small table of
+per-batch row counts per (state, release), so no update scans all deliveries. Each step is idempotent: a batch is written under
 its own id (a replay overwrites the same files) and the history is derived
 from the deliveries, so a restart after a stop gives the same table.
 """
@@ -54,19 +55,16 @@ class HistoryStore:
         self.root = root.rstrip("/")
         self.deliveries_path = f"{self.root}/deliveries"
         self.history_path = f"{self.root}/history"
+        self.counts_path = f"{self.root}/release_counts"
         self.cell_schema = cell_schema
 
     # ------------------------------------------------------------------ reading
 
     def deliveries(self) -> DataFrame:
         """All delivered rows (arrival batch column dropped)."""
-        fields = [f for f in self.cell_schema.fields if f.name not in (STATE, RELEASE)]
-        schema = T.StructType(fields + [T.StructField(STATE, T.IntegerType()),
-                                        T.StructField(RELEASE, T.StringType()),
-                                        T.StructField(BATCH, T.StringType())])
         if not path_exists(self.spark, self.deliveries_path):
             return self.spark.createDataFrame([], self.cell_schema)
-        df = self.spark.read.schema(schema).parquet(self.deliveries_path)
+        df = self.spark.read.schema(self._delivery_schema()).parquet(self.deliveries_path)
         return df.select(*self.cell_schema.fieldNames())
 
     def history(self) -> DataFrame:
@@ -87,17 +85,32 @@ class HistoryStore:
         """
         landed = arrived.select(*self.cell_schema.fieldNames()).withColumn(BATCH, F.lit(str(batch_id)))
         write_partitioned(landed, self.deliveries_path, [STATE, RELEASE, BATCH], mode="overwrite", dynamic=True)
-        touched = [(r[STATE], r[RELEASE]) for r in
-                   landed.select(STATE, RELEASE).distinct().collect()]
+        counts = self.spark.read.schema(self._delivery_schema()).parquet(self.deliveries_path).where(
+            F.col(BATCH) == str(batch_id)).groupBy(STATE, RELEASE).agg(F.count(F.lit(1)).alias("rows"))
+        counts.withColumn(BATCH, F.lit(str(batch_id))).coalesce(1).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(self.counts_path)
+        touched = [(r[STATE], r[RELEASE]) for r in self.spark.read.parquet(self.counts_path).where(
+            F.col(BATCH) == str(batch_id)).select(STATE, RELEASE).collect()]
         if not touched:
             return []
         return self.refresh(touched)
 
+    def _delivery_schema(self) -> T.StructType:
+        fields = [f for f in self.cell_schema.fields if f.name not in (STATE, RELEASE)]
+        return T.StructType(fields + [T.StructField(STATE, T.IntegerType()),
+                                      T.StructField(RELEASE, T.StringType()),
+                                      T.StructField(BATCH, T.StringType())])
+
+    def release_counts(self) -> DataFrame:
+        """Delivered rows per (state, release), from the per-batch counts."""
+        counts = self.spark.read.schema(f"{STATE} int, {RELEASE} string, rows bigint, {BATCH} string").parquet(
+            self.counts_path)
+        return counts.groupBy(STATE, RELEASE).agg(F.sum("rows").alias("rows"))
+
     def refresh(self, touched: list[tuple[int, str]]) -> list[tuple[int, str]]:
         """Recompute the history of touched releases and their neighbours."""
         cells = self.deliveries()
-        calendar = calendar_from_pairs(
-            cells.groupBy(STATE, RELEASE).agg(F.count(F.lit(1)).alias("rows"))).cache()
+        calendar = calendar_from_pairs(self.release_counts()).cache()
         rows = calendar.where(_pairs_filter(touched)).select(STATE, RELEASE, "prev_release", "next_release").collect()
         affected = set(touched)
         for r in rows:
