@@ -150,7 +150,7 @@ def load_plan(pages: DataFrame, archives: DataFrame, marks: DataFrame) -> dict[s
         F.col("kennung").alias("partitioned"), F.col("release").alias("change_from"), "id", *TRACKED_FLAGS,
         F.lit(True).alias("actual"), F.lit(None).cast("string").alias("change_to"))
     return {"links": links, "unmatched": lk.unmatched_links(links, marks), "pending": pending,
-            "rejected": rejected.join(owners, "path"), "rows": loaded}
+            "rejected": rejected.join(owners, "path"), "rows": loaded, "lines": lines}
 
 
 def advance_marks(marks: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -188,6 +188,7 @@ def ingest_releases_job(spark: SparkSession, pages: DataFrame, archives: DataFra
                        F.count_distinct("partitioned").cast("int").alias("states"))
     append_catalog_record(catalog_record(stats, DELIVERIES_TABLE, dt.date.today()), f"{work_root}/metadata")
     register_table(spark, DELIVERIES_TABLE, deliveries_path, table_comment(job, source))
+    plan["lines"].unpersist()
     release_small_sides()
     return {"deliveries": deliveries_path, "marks": marks_path, "loaded": staged}
 
