@@ -69,3 +69,16 @@ def test_ingest_rerun_neither_duplicates_nor_moves_marks_back(spark, data_root,
         assert old is None or (after[k] is not None and after[k] >= old)
     rejected = spark.read.parquet(f"{root}/w1/rejected_archives")
     assert rejected.count() > 0 and rejected.where(F.size("extra_columns") == 0).count() == 0
+
+
+def test_broadcast_only_below_both_bounds(spark):
+    from tidemark.session import broadcast_if_small, release_small_sides
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    side = spark.range(1000).selectExpr("id", "repeat('x', 100) AS s")
+    assert hinted(broadcast_if_small(side))
+    assert not hinted(broadcast_if_small(side, max_rows=999))
+    assert not hinted(broadcast_if_small(side, max_bytes=1000))
+    release_small_sides()

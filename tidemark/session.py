@@ -9,8 +9,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may have to be broadcast to every executor.
+# Largest side that is broadcast to every executor: rows, and bytes as cached.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
@@ -80,18 +81,31 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 _CACHED_SIDES: list[DataFrame] = []
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it is small.
+def _cached_bytes(df: DataFrame) -> int | None:
+    """Size of a materialised cached DataFrame as the cache measured it."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
-    The count runs once on the cached side, so its input is read once; above
-    the bound the side is left to the planner, which shuffles both inputs
-    instead. Jobs call ``release_small_sides`` when they are done.
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring that it is small.
+
+    The side is cached and counted once, so its input is read once; both its
+    row count and its cached size must be within the bounds. Above them the
+    side is left to the planner, which shuffles both inputs instead. Jobs call
+    ``release_small_sides`` when they are done.
     """
     df = df.cache()
     _CACHED_SIDES.append(df)
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    if df.count() > max_rows:
+        return df
+    size = _cached_bytes(df)
+    if size is not None and size > max_bytes:
+        return df
+    return F.broadcast(df)
 
 
 def release_small_sides() -> None:
