@@ -123,3 +123,11 @@ def test_shared_calendar_marks_outside_releases(spark, cells):
     h = hist.historize_with_shared_calendar(cells.unionByName(other), probe=1)
     row = h.where("partitioned = 2").first()
     assert row["change_to"] is None and row["actual"] is False and row["valid_from"] is None
+
+
+def test_release_windows_general_form(cells):
+    cal = hist.release_calendar(cells)
+    pairs = [r["window"] for r in hist.release_windows(cal, 2, 1).orderBy("position").collect()]
+    assert pairs == [["202310", "202401"], ["202401", "202404"], ["202404"]]
+    wide = [(r["position"], r["window"]) for r in hist.release_windows(cal, 3, 2).orderBy("position").collect()]
+    assert wide == [(1, ["202310", "202401", "202404"]), (3, ["202404"])]

@@ -15,6 +15,7 @@ from tidemark.session import build_session, read_table
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="tidemark")
     sub = parser.add_subparsers(dest="job", required=True)
     h = sub.add_parser("historize", help="code every release and write the history")

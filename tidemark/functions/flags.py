@@ -18,4 +18,5 @@ def normalized_flag(name: str) -> Column:
 
 
 def normalized_flags(flags=TRACKED_FLAGS) -> list[Column]:
+    """All tracked flags as normalised integer columns."""
     return [normalized_flag(c).alias(c) for c in flags]

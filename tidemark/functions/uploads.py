@@ -77,15 +77,18 @@ def technology_marker_columns(vdsl, fttc, ftth, fttb, fod_id) -> dict[str, Colum
 
 
 def fill_default_call(call) -> Column:
+    """``0.unbekannt`` for a missing call or the text ``NULL``."""
     c = _col(call)
     return F.when(c.isNull() | (c == NULL_CALL_TEXT), UNKNOWN_CALL).otherwise(c)
 
 
 def fill_default_lyrcount(lyrcount) -> Column:
+    """One layer when the count is missing."""
     return F.coalesce(_col(lyrcount), F.lit(DEFAULT_LYRCOUNT))
 
 
 def fill_default_uploaded(uploaded) -> Column:
+    """``unbekannt`` for a missing upload time."""
     return F.coalesce(_col(uploaded), F.lit(UNKNOWN_UPLOADED))
 
 

@@ -55,6 +55,7 @@ def release_calendar(cells: DataFrame) -> DataFrame:
 
 
 def calendar_from_pairs(pairs: DataFrame) -> DataFrame:
+    """The calendar columns for distinct (state, release) pairs."""
     w = Window.partitionBy(STATE).orderBy(RELEASE)
     whole = Window.partitionBy(STATE)
     return (

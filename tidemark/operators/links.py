@@ -75,5 +75,6 @@ def release_backlog(marks: DataFrame, pending: DataFrame) -> DataFrame:
 
 
 def link_file_names(links: DataFrame) -> DataFrame:
+    """File name and release label of each link."""
     return links.select("url", "position", file_name("href").alias("file_name"),
                         release_label("href").alias("release"))

@@ -105,6 +105,7 @@ def normalize_queue(queue: DataFrame) -> DataFrame:
 
 
 def fill_defaults(queue: DataFrame) -> DataFrame:
+    """Queue defaults for unknown call, layer count and upload time, per gid."""
     return queue.select("gid", fill_default_call("call").alias("call"),
                         fill_default_lyrcount("lyrcount").alias("lyrcount"),
                         fill_default_uploaded("uploaded").alias("uploaded"))
@@ -136,4 +137,5 @@ def import_backlog(queue: DataFrame) -> DataFrame:
 
 
 def unioned(parts) -> DataFrame:
+    """Stack DataFrames by column name."""
     return reduce(DataFrame.unionByName, parts)

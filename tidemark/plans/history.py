@@ -68,12 +68,14 @@ def drop_excluded_columns(spark: SparkSession, tables_dir: str,
 
 
 def release_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First day of each release label and the day before it."""
     rel = _cells(spark, tables_dir).select(hist.RELEASE).distinct()
     return rel.select(hist.RELEASE, first_day(hist.RELEASE).alias("first_day"),
                       day_before(hist.RELEASE).alias("day_before"))
 
 
 def open_end_date_per_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The open end date (last day of the month in year 9999) of each release label."""
     rel = _cells(spark, tables_dir).select(hist.RELEASE).distinct()
     return rel.select(hist.RELEASE, open_end_date(hist.RELEASE).alias("open_end"))
 
@@ -81,6 +83,7 @@ def open_end_date_per_release(spark: SparkSession, tables_dir: str) -> DataFrame
 # --------------------------------------------------------------------------- calendar
 
 def validity_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity period of every state's releases."""
     return hist.validity_intervals(hist.release_calendar(_cells(spark, tables_dir)))
 
 
@@ -95,39 +98,46 @@ def open_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def last_n_releases(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
+    """Each state's n newest releases, rank 1 the newest."""
     return hist.newest_releases(hist.release_calendar(_cells(spark, tables_dir)), n)
 
 
 def pending_release_gate(spark: SparkSession, tables_dir: str, probe: int = 3) -> DataFrame:
+    """The newest release if the probe state delivered it too; no row means nothing to do."""
     return hist.pending_release_gate(_cells(spark, tables_dir), probe)
 
 
 # --------------------------------------------------------------------------- pair steps
 
 def compare_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Old and new flags of cells that changed between consecutive releases of a state."""
     cells = _cells(spark, tables_dir)
     kept, _ = hist.keep_distinct_cells(cells)
     return hist.compare_releases(kept, hist.release_calendar(cells))
 
 
 def one_sided_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells added to or removed from each release against the state's previous one."""
     cells = _cells(spark, tables_dir)
     return hist.one_sided_keys(cells, hist.release_calendar(cells))
 
 
 def mark_changed(spark: SparkSession, tables_dir: str, older: str = "202401", newer: str = "202404") -> DataFrame:
+    """Codes of the newer release's cells that also exist in the older one."""
     cells = _cells(spark, tables_dir)
     kept, _ = hist.keep_distinct_cells(cells)
     return hist.mark_changed(kept, hist.release_calendar(cells), older, newer)
 
 
 def mark_new_ids(spark: SparkSession, tables_dir: str, older: str = "202401", newer: str = "202404") -> DataFrame:
+    """The newer release's cells absent from the older one, coded new."""
     cells = _cells(spark, tables_dir)
     kept, _ = hist.keep_distinct_cells(cells)
     return hist.mark_new_ids(kept, hist.release_calendar(cells), older, newer)
 
 
 def promote_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state's latest release coded against its previous one, all rows current."""
     cells = _cells(spark, tables_dir)
     kept, _ = hist.keep_distinct_cells(cells)
     return hist.promote_current(kept, hist.release_calendar(cells))
@@ -199,6 +209,7 @@ def historize_shared_calendar(spark: SparkSession, tables_dir: str, probe: int =
 
 
 def change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History rows per state, release and change status."""
     cells = _cells(spark, tables_dir)
     calendar = hist.release_calendar(cells)
     return hist.change_audit(hist.historize_cells(cells), calendar)
@@ -216,11 +227,13 @@ def release_catalog_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- reports
 
 def coverage_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept cells per state and release and how many have each technology."""
     kept, _ = hist.keep_distinct_cells(_cells(spark, tables_dir))
     return coverage.coverage_by_state(kept)
 
 
 def coverage_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells gaining and losing each technology since the state's previous release."""
     cells = _cells(spark, tables_dir)
     kept, _ = hist.keep_distinct_cells(cells)
     return coverage.coverage_change_summary(kept, hist.release_calendar(cells))
@@ -237,12 +250,14 @@ def release_quality_report(spark: SparkSession, tables_dir: str, side_table: str
 
 
 def cell_presence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cell's life in its state: first and last release, gaps and changes."""
     cells = _cells(spark, tables_dir)
     calendar = hist.release_calendar(cells)
     return coverage.cell_presence_history(hist.historize_cells(cells), calendar)
 
 
 def approx_distinct_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct cells per state and release (theta sketches)."""
     return coverage.approx_distinct_cells(_cells(spark, tables_dir))
 
 

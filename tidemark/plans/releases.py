@@ -61,10 +61,12 @@ def extract_links(spark: SparkSession, tables_dir: str, report_path: str | None
 
 
 def link_to_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File name and release label of every download link."""
     return lk.link_file_names(html.extract_links(_pages(spark, tables_dir)))
 
 
 def link_to_dataset_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-state dataset name derived from every download link."""
     links = html.extract_links(_pages(spark, tables_dir))
     return links.select("url", "position", dataset_name("href").alias("dataset"))
 
@@ -83,6 +85,7 @@ def _matched(spark, tables_dir):
 
 
 def pending_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load or skip for every link matched to a state (release newer than the watermark)."""
     return lk.pending_downloads(_matched(spark, tables_dir), lk.MODE_NEWER)
 
 
@@ -107,6 +110,7 @@ def ordered_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def release_backlog_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state: newest release offered, releases still to load and skipped."""
     return lk.release_backlog(_marks(spark, tables_dir), pending_downloads(spark, tables_dir))
 
 
@@ -119,6 +123,7 @@ def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def infer_csv_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inferred type of every header column of every archive's CSV."""
     headers, data, _ = ar.split_members(ar.member_lines(_archives(spark, tables_dir)).cache())
     return ar.infer_types(data, headers)
 
@@ -194,6 +199,7 @@ def ingest_releases_job(spark: SparkSession, pages: DataFrame, archives: DataFra
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """Read a deliveries table with its partition columns typed as stored."""
     return spark.read.schema(DELIVERY_SCHEMA).parquet(path).select(*DELIVERY_COLUMNS)
 
 

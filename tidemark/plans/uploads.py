@@ -31,6 +31,7 @@ QUEUE_TABLE = "upload_queue"
 
 
 def layer_feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The three layer feeds by feed label."""
     return {feed: read_table(spark, tables_dir, table) for feed, table in up.LAYER_FEEDS.items()}
 
 
@@ -54,24 +55,29 @@ def _all_layer_uploads(spark, tables_dir) -> DataFrame:
 # --------------------------------------------------------------------------- attributes and filters
 
 def map_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Project id, version and layer read out of every layer upload's property bag."""
     feeds = layer_feeds(spark, tables_dir)
     return reduce(DataFrame.unionByName, [up.feed_attributes(df, feed) for feed, df in feeds.items()])
 
 
 def recent_window_filter(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Plan uploads from one calendar month before ``as_of`` on."""
     return up.recent_uploads(read_table(spark, tables_dir, "plan_uploads"), as_of)
 
 
 def exclude_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan uploads without the excluded versions."""
     return up.without_excluded_versions(read_table(spark, tables_dir, "plan_uploads"))
 
 
 def format_upload_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-first upload time text of every dated plan upload."""
     plan = read_table(spark, tables_dir, "plan_uploads").where(F.col("timestamp").isNotNull())
     return plan.select("upload_id", format_upload_time("timestamp").alias("uploaded"))
 
 
 def key_casts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct project id text of the layer feeds as an integer, with its validity."""
     texts = _all_layer_uploads(spark, tables_dir).select(up.bag(up.FOD_ID_KEY).alias("fod_id_text")) \
         .where(F.col("fod_id_text").isNotNull()).distinct()
     parsed = parse_int_key("fod_id_text")
@@ -79,6 +85,7 @@ def key_casts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def version_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funding phase of every distinct version text of the four feeds."""
     versions = _all_layer_uploads(spark, tables_dir).select(up.bag(up.VERSION_KEY).alias("version")).unionByName(
         _addresses(spark, tables_dir).select(F.col("np_version").alias("version")))
     versions = versions.where(F.col("version").isNotNull()).distinct()
@@ -86,6 +93,7 @@ def version_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def technology_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Technology markers of every project record."""
     snaps = _snapshots(spark, tables_dir)
     tech = technology_marker_columns("technology", "technology", "technology", "technology", "fod_id")
     return snaps.select("fid", "fod_id", "technology", *[tech[c].alias(c) for c in ("vdsl", "fttc", "ftth", "fttb")])
@@ -94,28 +102,34 @@ def technology_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- rollups
 
 def rollup_layered_uploads(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Rollups of the three layer feeds per project and version."""
     feeds = layer_feeds(spark, tables_dir)
     return up.union_feeds([up.rollup_layered(df, feed, as_of, exclude_versions=(feed == "plan"))
                            for feed, df in feeds.items()])
 
 
 def rollup_address_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rollup of the address feed per project and version."""
     return up.rollup_addresses(_addresses(spark, tables_dir)).drop("feed")
 
 
 def union_feeds(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The four feed rollups stacked."""
     return up.feed_rollups(layer_feeds(spark, tables_dir), _addresses(spark, tables_dir), as_of)
 
 
 def drop_undated(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Feed rollups that have an upload time."""
     return union_feeds(spark, tables_dir, as_of).where(F.col("timestamp").isNotNull())
 
 
 def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each project's current record."""
     return up.latest_per_key(_snapshots(spark, tables_dir))
 
 
 def enrich_with_latest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Feed rollups with their project's current record attached."""
     rollups = union_feeds(spark, tables_dir, as_of)
     out = up.enrich_with_latest(rollups, up.latest_per_key(_snapshots(spark, tables_dir)))
     return out.select(*up.ROLLUP_COLUMNS, "matched", "antragsteller", "rs_antragsteller", "eakte",
@@ -125,6 +139,7 @@ def enrich_with_latest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
 # --------------------------------------------------------------------------- upload list and diff
 
 def upload_list_and_quarantine(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF):
+    """The upload list and the rollups whose project id text is not an integer."""
     return up.build_upload_list(layer_feeds(spark, tables_dir), _addresses(spark, tables_dir),
                                 _snapshots(spark, tables_dir), as_of)
 
@@ -143,18 +158,22 @@ def _upload_list(spark, tables_dir, as_of):
 
 
 def fill_null_token(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The upload list with missing text written as ``None``."""
     return up.fill_null_token(_upload_list(spark, tables_dir, as_of))
 
 
 def new_rows_by_key(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Upload-list rows whose (fod_id, vs, uploaded) the queue lacks."""
     return q.new_rows_by_key(_upload_list(spark, tables_dir, as_of), _queue(spark, tables_dir))
 
 
 def new_rows_per_column(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Upload-list rows whose id, version and upload time are each unseen in the queue."""
     return q.new_rows_per_column(_upload_list(spark, tables_dir, as_of), _queue(spark, tables_dir))
 
 
 def dedup_by_key(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One new upload-list row per key, the same one on every run."""
     return q.one_row_per_key(new_rows_by_key(spark, tables_dir, as_of))
 
 
@@ -189,18 +208,22 @@ def sync_upload_queue_job(spark: SparkSession, upload_rows: DataFrame, quarantin
 # --------------------------------------------------------------------------- queue reports
 
 def normalize_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored queue in upload-list shape with markers and defaults re-derived."""
     return q.normalize_queue(_queue(spark, tables_dir))
 
 
 def fill_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queue defaults for unknown call, layer count and upload time."""
     return q.fill_defaults(_queue(spark, tables_dir))
 
 
 def queue_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queue keys held by two or more rows."""
     return q.duplicate_keys(_queue(spark, tables_dir))
 
 
 def queue_import_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queue rows per phase and import stage."""
     return q.import_backlog(_queue(spark, tables_dir))
 
 

@@ -70,6 +70,7 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of the Parquet file holding input table ``name``."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
