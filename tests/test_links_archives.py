@@ -68,6 +68,15 @@ def test_zip_round_trip_and_types(spark):
     assert rows[3]["geom"] is None
     assert [r["path"] for r in ar.unexpected_columns(headers).collect()] == ["f/b.zip"]
     types = {(r["path"], r["column_name"]): r["type"] for r in ar.infer_types(data, headers).collect()}
+    # A made-up broken archive and a Latin-1 file are handled per archive.
+    more = spark.createDataFrame([("f/broken.zip", b"not a zip"),
+                                  ("f/latin.zip", _zip({"l.csv": "id,geom\r\n5,Stra\xdfe\r\n".encode("latin-1")}))],
+                                 "path string, content binary")
+    more_lines = ar.member_lines(more)
+    assert [r["path"] for r in ar.unreadable_archives(more_lines).collect()] == ["f/broken.zip"]
+    h2, d2, _ = ar.split_members(more_lines)
+    latin = ar.typed_rows(d2, h2).first()
+    assert latin["id"] == 5 and latin["geom"] == "Stra\xdfe"
     assert types[("f/a.zip", "id")] == "bigint"
     assert types[("f/a.zip", "umts")] == "double"
     assert types[("f/a.zip", "geom")] == "string"

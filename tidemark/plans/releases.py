@@ -117,7 +117,8 @@ def release_backlog_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- archives
 
 def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data lines of the top-level CSV members of every archive."""
+    """Data lines of the top-level CSV members of every archive (unreadable
+    archives give no line)."""
     lines = ar.member_lines(_archives(spark, tables_dir))
     return lines.where(F.col("line_no") > 0)
 
@@ -148,7 +149,8 @@ def load_plan(pages: DataFrame, archives: DataFrame, marks: DataFrame) -> dict[s
     chosen = named.join(broadcast_if_small(to_load), "file_name")
     lines = ar.member_lines(chosen).cache()
     headers, data, _ = ar.split_members(lines)
-    rejected = ar.unexpected_columns(headers)
+    rejected = ar.unexpected_columns(headers).withColumn("error", F.lit(None).cast("string")).unionByName(
+        ar.unreadable_archives(lines).withColumn("extra_columns", F.array().cast("array<string>")))
     rows = ar.typed_rows(data, headers.join(rejected, "path", "left_anti"))
     owners = chosen.select("path", "kennung", "release")
     loaded = rows.join(broadcast_if_small(owners), "path").select(

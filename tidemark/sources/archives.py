@@ -30,6 +30,8 @@ LINES_SCHEMA = "path string, member string, line_no bigint, line string"
 # Lines emitted per pandas batch while unpacking one archive.
 LINES_PER_BATCH = 50_000
 CSV_SUFFIX = ".csv"
+# line_no of the row that stands for an archive that cannot be opened.
+UNREADABLE_LINE_NO = -1
 # A value no delivery contains, so that Spark keeps a quoted empty field as an
 # empty string while an unquoted empty field stays NULL.
 UNUSED_NULL_TOKEN = "\u0000"
@@ -43,32 +45,47 @@ def _is_top_level_csv(name: str) -> bool:
     return "/" not in name and name.endswith(CSV_SUFFIX)
 
 
+def _decode(data: bytes) -> str:
+    """UTF-8 (with or without byte order mark), else Latin-1, which reads any byte."""
+    try:
+        return data.decode("utf-8-sig")
+    except UnicodeDecodeError:
+        return data.decode("latin-1")
+
+
 def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    cols = ["path", "member", "line_no", "line"]
     buf: list[tuple] = []
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            with zipfile.ZipFile(io.BytesIO(bytes(content))) as archive:
+            try:
+                archive = zipfile.ZipFile(io.BytesIO(bytes(content)))
+            except zipfile.BadZipFile as exc:
+                # An unreadable archive is one row with line_no -1 and the error.
+                buf.append((path, None, UNREADABLE_LINE_NO, f"unreadable archive: {exc}"))
+                continue
+            with archive:
                 for info in archive.infolist():
                     if info.is_dir() or not _is_top_level_csv(info.filename):
                         continue
-                    text = archive.read(info).decode("utf-8-sig")
-                    lines = text.split("\n")
+                    lines = _decode(archive.read(info)).split("\n")
                     if lines and lines[-1] == "":
                         lines.pop()
                     for no, line in enumerate(lines):
                         buf.append((path, info.filename, no, line[:-1] if line.endswith("\r") else line))
                         if len(buf) >= LINES_PER_BATCH:
-                            yield pd.DataFrame(buf, columns=["path", "member", "line_no", "line"])
+                            yield pd.DataFrame(buf, columns=cols)
                             buf = []
     if buf:
-        yield pd.DataFrame(buf, columns=["path", "member", "line_no", "line"])
+        yield pd.DataFrame(buf, columns=cols)
 
 
 def member_lines(archives: DataFrame) -> DataFrame:
     """Every line of every top-level ``*.csv`` member; the header is line 0.
 
-    Members in sub-folders and other files are skipped. Archives are spread
-    over tasks by path before unpacking.
+    Members in sub-folders and other files are skipped. An archive that cannot
+    be opened gives one row with ``line_no`` -1 and the error as ``line``.
+    Archives are spread over tasks by path before unpacking.
     """
     src = archives.select("path", "content")
     return src.repartition(F.col("path")).mapInPandas(_archive_lines, LINES_SCHEMA)
@@ -127,6 +144,11 @@ def unexpected_columns(headers: DataFrame, allowed=tuple(RELEASE_CSV_TYPES)) ->
     return extra.groupBy("path").agg(F.sort_array(F.collect_set("name")).alias("extra_columns"))
 
 
+def unreadable_archives(lines: DataFrame) -> DataFrame:
+    """Archives that could not be opened, with the error."""
+    return lines.where(F.col("line_no") == UNREADABLE_LINE_NO).select("path", F.col("line").alias("error"))
+
+
 def infer_types(data: DataFrame, headers: DataFrame) -> DataFrame:
     """One type per header column of each member, from all its data fields.
 
