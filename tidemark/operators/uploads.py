@@ -41,6 +41,9 @@ UPLOAD_LIST_COLUMNS = (
     "fod_id", "vs", "antragsteller", "regionalschluessel", "eakte", "foerdergegenstand", "status",
     "eingereicht", "vdsl", "fttc", "ftth", "fttb", "phase", "call", "lyrcount", "uploaded",
 )
+# Project record columns the upload list takes over.
+RECORD_COLUMNS = ("antragsteller", "rs_antragsteller", "eakte", "foerdergegenstand", "status", "eingereicht",
+                  "technology", "call")
 SNAPSHOT_COLUMNS = (
     "fid", "fod_id", "aktuelle_projecttitleversion", "antragsteller", "rs_antragsteller", "eakte",
     "foerdergegenstand", "status", "eingereicht", "technology", "phase", "call",
@@ -167,7 +170,8 @@ def build_upload_list(layer_feeds: dict[str, DataFrame], addresses: DataFrame, s
                       as_of) -> tuple[DataFrame, DataFrame]:
     """Upload list and the quarantined rollups (ids that are not integers)."""
     rollups = feed_rollups(layer_feeds, addresses, as_of).where(F.col("timestamp").isNotNull())
-    enriched = enrich_with_latest(rollups, latest_per_key(snapshots))
+    # Only the record columns the list uses enter the latest-record aggregate.
+    enriched = enrich_with_latest(rollups, latest_per_key(snapshots.select("fid", "fod_id", *RECORD_COLUMNS)))
     good = enriched.where(F.col("fid").isNull() | parse_int_key("fid").isNotNull())
     return upload_list(good), bad_key_rollups(enriched)
 

@@ -131,7 +131,8 @@ def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_with_latest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Feed rollups with their project's current record attached."""
     rollups = union_feeds(spark, tables_dir, as_of)
-    out = up.enrich_with_latest(rollups, up.latest_per_key(_snapshots(spark, tables_dir)))
+    snaps = _snapshots(spark, tables_dir).select("fid", "fod_id", *up.RECORD_COLUMNS)
+    out = up.enrich_with_latest(rollups, up.latest_per_key(snaps))
     return out.select(*up.ROLLUP_COLUMNS, "matched", "antragsteller", "rs_antragsteller", "eakte",
                       "foerdergegenstand", "status", "eingereicht", "technology", "call")
 

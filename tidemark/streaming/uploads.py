@@ -134,7 +134,7 @@ def queue_sync_for_batch(spark: SparkSession, state: UploadStreamState, snapshot
     """A batch handler appending the touched project versions' new upload-list rows."""
     from tidemark.plans.uploads import sync_upload_queue_job
 
-    latest = up.latest_per_key(snapshots)
+    latest = up.latest_per_key(snapshots.select("fid", "fod_id", *up.RECORD_COLUMNS))
 
     def handler(keys: DataFrame, batch_id: str) -> None:
         rollups = state.rollups(keys).where(F.col("timestamp").isNotNull())
