@@ -64,3 +64,24 @@ def test_upload_rollup_stream_equals_batch(spark, tmp_path):
                             up.rollup_addresses(addresses)])
     streamed = state.rollups()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_upload_activity_stream_restart_counts_once(spark, tmp_path):
+    # Made-up address uploads for the test.
+    rows = [(1, "101", "2024-12-01 10:00:00"), (1, "101", "2024-12-01 11:00:00"), (2, "210", "2024-12-02 09:00:00")]
+    df = spark.createDataFrame(rows, "fod_id int, np_version string, t string").selectExpr(
+        "fod_id", "np_version", "cast(t as timestamp_ntz) as created_at")
+    folder = str(tmp_path / "address")
+    df.coalesce(1).write.parquet(folder)
+    state = upload_streams.UploadStreamState(spark, str(tmp_path / "state"), "2025-01-01 00:00:00")
+
+    def run():
+        upload_streams.start_upload_streams(spark, {"address": folder}, {"address": df.schema}, state,
+                                            str(tmp_path / "ckpt")).awaitTermination()
+        return sorted((str(r["day"]), r["uploads"], r["projects"]) for r in state.activity().collect())
+
+    first = run()
+    assert first == [("2024-12-01", 2, 1), ("2024-12-02", 1, 1)]
+    assert run() == first  # restart with nothing new
+    df.where("hour(created_at) = 10").coalesce(1).write.mode("append").parquet(folder)
+    assert run() == [("2024-12-01", 3, 1), ("2024-12-02", 1, 1)]
