@@ -82,3 +82,24 @@ def test_broadcast_only_below_both_bounds(spark):
     assert not hinted(broadcast_if_small(side, max_rows=999))
     assert not hinted(broadcast_if_small(side, max_bytes=1000))
     release_small_sides()
+
+
+def test_upload_plans_push_filters_and_prune_columns(spark, data_root):
+    from tidemark.plans import uploads as pu
+
+    tables = os.path.join(data_root, "sf0.001")
+    plan = pu.new_rows_by_key(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("GreaterThanOrEqual(timestamp,2024-12-01T00:00)") == 3
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "upload_queue" in line]
+    assert scans and all("ReadSchema: struct<fod_id:int,vs:string,uploaded:string>" in s for s in scans)
+
+
+def test_quality_report_writes_quarantine(spark, data_root, tmp_path):
+    tables = os.path.join(data_root, "odd")
+    report = ph.release_quality_report(spark, tables, side_table=str(tmp_path / "q"))
+    side = spark.read.parquet(str(tmp_path / "q"))
+    null_ids = report.agg(F.sum("null_ids")).first()[0]
+    assert side.where("reason = 'null id'").count() == null_ids
+    conflicting = report.agg(F.sum("conflicting_ids")).first()[0]
+    assert side.where("reason = 'conflicting rows'").select("partitioned", "change_from", "id").distinct() \
+        .count() == conflicting
