@@ -111,3 +111,25 @@ def test_page_anchor_links_against_brute_force(spark, data_root):
     got = [(r["page_id"], r["position"], r["href"]) for r in page_anchor_links(spark, tables).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
     assert got
+
+
+def test_matching_is_an_equi_join_with_edge_cases(spark):
+    # Made-up links and states for the test.
+    links = spark.createDataFrame([
+        ("u", 1, "Ost.zip"),                       # name at the very start
+        ("u", 2, "/a/Nordmark.zip/b/Nordmark.zip"),  # the format twice
+        ("u", 3, "/a/X_Nordmark-Ost.zip"),
+        ("u", 4, "/a/Nordmark.pdf"),               # another format
+    ], "url string, position int, href string")
+    marks = spark.createDataFrame([(1, "Nordmark", ".zip", None), (2, "Nordmark-Ost", ".zip", None),
+                                   (3, "Ost", ".zip", None), (4, "Nordmark", ".pdf", None)],
+                                  "kennung int, bundesland string, data_format string, last_upload string")
+    matched = lk.match_links_to_states(links, marks)
+    got = sorted((r["position"], r["kennung"]) for r in matched.collect())
+    expected = sorted((p, k) for p, h in ((1, "Ost.zip"), (2, "/a/Nordmark.zip/b/Nordmark.zip"),
+                                          (3, "/a/X_Nordmark-Ost.zip"), (4, "/a/Nordmark.pdf"))
+                      for k, b, f in ((1, "Nordmark", ".zip"), (2, "Nordmark-Ost", ".zip"), (3, "Ost", ".zip"),
+                                      (4, "Nordmark", ".pdf")) if b + f in h)
+    assert got == expected
+    plan = matched._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan

@@ -14,19 +14,45 @@ MODE_NEWER = "newer"
 MODE_DIFFERS = "differs"
 
 
+def _name_candidates(href, fmt, longest: int):
+    """Every text that ends right before an occurrence of ``fmt`` in ``href``
+    and is at most ``longest`` characters long (the empty text included)."""
+    flen = F.length(fmt)
+    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.length(href) - flen + 1, F.lit(1))),
+                      lambda p: (F.substring(href, p, flen) == fmt) & (flen > 0))
+    per_start = F.transform(
+        starts,
+        lambda p: F.transform(F.sequence(F.lit(0), F.least(p - 1, F.lit(longest))),
+                              lambda k: F.substring(href, p - k, k)))
+    return F.array_distinct(F.flatten(per_start))
+
+
 def match_links_to_states(links: DataFrame, marks: DataFrame) -> DataFrame:
     """(link, state) pairs where the link contains the state name immediately
     followed by its file format, case-sensitively.
 
-    The states table holds one row per state; after its size check it is
-    broadcast and each link is tested against every state (a theta join over
-    a bounded side). The suffix keeps ``Nordmark`` from matching a
+    Written as an equi-join: for each file format and each place it occurs in
+    a link, the names that end right there (no longer than the longest state
+    name) are candidates, and candidates join the states on (name, format).
+    Each link yields a bounded number of candidates, so nothing pairs every
+    link with every state. The suffix keeps ``Nordmark`` from matching a
     ``Nordmark-Ost.zip`` link.
     """
-    states = broadcast_if_small(marks.select("kennung", "bundesland", "data_format", "last_upload"))
-    cond = F.col("href").contains(F.concat(F.col("bundesland"), F.col("data_format")))
-    return links.join(states, cond, "inner").select("url", "position", "href", "kennung", "bundesland",
-                                                    "last_upload")
+    states = marks.select("kennung", "bundesland", "data_format", "last_upload")
+    bounds = states.agg(F.max(F.length("bundesland")).alias("n"),
+                        F.collect_set("data_format").alias("formats")).first()
+    if bounds["n"] is None:
+        return links.where(F.lit(False)).select(
+            "url", "position", "href", F.lit(None).cast("int").alias("kennung"),
+            F.lit(None).cast("string").alias("bundesland"), F.lit(None).cast("string").alias("last_upload"))
+    formats = sorted(f for f in bounds["formats"] if f is not None)
+    cands = links.select("url", "position", "href", F.explode(F.array(*[F.lit(f) for f in formats]))
+                         .alias("data_format"))
+    cands = cands.select("url", "position", "href", "data_format",
+                         F.explode(_name_candidates(F.col("href"), F.col("data_format"), int(bounds["n"])))
+                         .alias("bundesland"))
+    return cands.join(broadcast_if_small(states), ["bundesland", "data_format"]).select(
+        "url", "position", "href", "kennung", "bundesland", "last_upload")
 
 
 def unmatched_links(links: DataFrame, marks: DataFrame) -> DataFrame:
