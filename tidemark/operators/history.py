@@ -146,15 +146,27 @@ def keep_distinct_cells(cells: DataFrame, flags=TRACKED_FLAGS) -> tuple[DataFram
     return kept, conflicts
 
 
+def pairs_filter(pairs) -> Column:
+    """A filter selecting exactly these (state, release) pairs; on a table
+    partitioned by state and release it prunes whole partitions."""
+    conds = [(F.col(STATE) == p) & (F.col(RELEASE) == r) for p, r in pairs]
+    return reduce(lambda a, b: a | b, conds, F.lit(False))
+
+
 def quarantined_cells(cells: DataFrame, conflicts: DataFrame) -> DataFrame:
     """Delivered rows the history leaves out, with the reason.
 
-    Conflicting keys are normally few; after a size check they are broadcast,
-    so the delivered rows are filtered where they are read instead of being
-    shuffled.
+    Conflicting keys are normally few. Only the (state, release) pairs that
+    have any are read again (a bounded list, so partition filters and row-group
+    statistics can skip the rest), and the keys are broadcast after a size
+    check, so the rows are filtered where they are read instead of shuffled.
     """
     null_ids = cells.where(F.col(ID).isNull()).withColumn("reason", F.lit("null id"))
-    repeated = cells.join(broadcast_if_small(conflicts), [STATE, RELEASE, ID], "left_semi").withColumn(
+    pairs = [(r[STATE], r[RELEASE]) for r in conflicts.select(STATE, RELEASE).distinct().collect()]
+    if not pairs:
+        return null_ids
+    scoped = cells.where(pairs_filter(pairs))
+    repeated = scoped.join(broadcast_if_small(conflicts), [STATE, RELEASE, ID], "left_semi").withColumn(
         "reason", F.lit("conflicting rows")
     )
     return null_ids.unionByName(repeated)

@@ -20,9 +20,7 @@ from the deliveries, so a restart after a stop gives the same table.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +32,7 @@ from tidemark.operators.history import (
     calendar_from_pairs,
     code_releases,
     keep_distinct_cells,
+    pairs_filter,
 )
 from tidemark.session import release_small_sides
 from tidemark.sources.tables import path_exists, write_partitioned
@@ -41,12 +40,6 @@ from tidemark.sources.tables import path_exists, write_partitioned
 BATCH = "batch"
 
 
-def _pairs_filter(pairs: list[tuple[int, str]]) -> Column:
-    """A partition filter selecting exactly these (state, release) pairs."""
-    conds = [(F.col(STATE) == p) & (F.col(RELEASE) == r) for p, r in pairs]
-    return reduce(lambda a, b: a | b, conds, F.lit(False))
-
-
 class HistoryStore:
     """Deliveries and history under one root folder."""
 
@@ -111,18 +104,18 @@ class HistoryStore:
         """Recompute the history of touched releases and their neighbours."""
         cells = self.deliveries()
         calendar = calendar_from_pairs(self.release_counts()).cache()
-        rows = calendar.where(_pairs_filter(touched)).select(STATE, RELEASE, "prev_release", "next_release").collect()
+        rows = calendar.where(pairs_filter(touched)).select(STATE, RELEASE, "prev_release", "next_release").collect()
         affected = set(touched)
         for r in rows:
             if r["prev_release"] is not None:
                 affected.add((r[STATE], r["prev_release"]))
             if r["next_release"] is not None:
                 affected.add((r[STATE], r["next_release"]))
-        prevs = calendar.where(_pairs_filter(sorted(affected))).select(STATE, "prev_release").collect()
+        prevs = calendar.where(pairs_filter(sorted(affected))).select(STATE, "prev_release").collect()
         needed = set(affected) | {(r[STATE], r["prev_release"]) for r in prevs if r["prev_release"] is not None}
-        source = cells.where(_pairs_filter(sorted(needed)))
+        source = cells.where(pairs_filter(sorted(needed)))
         kept, _ = keep_distinct_cells(source)
-        coded = code_releases(kept, calendar).where(_pairs_filter(sorted(affected)))
+        coded = code_releases(kept, calendar).where(pairs_filter(sorted(affected)))
         write_partitioned(coded, self.history_path, [STATE, RELEASE], mode="overwrite", dynamic=True)
         calendar.unpersist()
         release_small_sides()
