@@ -32,3 +32,17 @@ def test_align_columns(spark):
     assert align_columns(df, "fod_id, vs").columns == ["fod_id", "vs"]
     with pytest.raises(ValueError):
         align_columns(df, "only_one")
+
+
+def test_range_predicates_cover_every_row_once(spark):
+    from tidemark.sources.jdbc import range_predicates, read_frame_in_ranges
+
+    # Made-up ids with NULLs, border values and duplicates.
+    ids = [None, -5, 0, 1, 2, 3, 3, 10, 11, 99, 100, None]
+    df = spark.createDataFrame([(i, str(i)) for i in ids], "fid bigint, v string")
+    for n in (1, 2, 3, 4, 7, 50):
+        out = read_frame_in_ranges(df, "fid", n)
+        assert sorted(map(repr, out.collect())) == sorted(map(repr, df.collect()))
+        assert len(range_predicates("fid", -5, 100, n)) == max(1, min(n, 106))
+    assert range_predicates("fid", None, None, 4) == ["1 = 1"]
+    assert range_predicates("fid", 7, 7, 4) == ["1 = 1"]

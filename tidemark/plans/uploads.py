@@ -23,6 +23,7 @@ from tidemark.operators import queue as q
 from tidemark.operators import uploads as up
 from tidemark.operators.ids import with_sequential_ids
 from tidemark.session import read_table, work_path
+from tidemark.sources.jdbc import read_frame_in_ranges
 from tidemark.sources.tables import path_exists, register_table, table_comment
 
 # Run time of the queue sync, fixed so that results are reproducible.
@@ -92,6 +93,12 @@ def version_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.select("version", version_phase("version").alias("phase"))
 
 
+def snapshots_in_ranges(spark: SparkSession, tables_dir: str, ranges: int = 4) -> DataFrame:
+    """The project record log read as ``ranges`` separate fid ranges, as from
+    the source database over several connections; every row exactly once."""
+    return read_frame_in_ranges(_snapshots(spark, tables_dir), "fid", ranges)
+
+
 def technology_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Technology markers of every project record."""
     snaps = _snapshots(spark, tables_dir)

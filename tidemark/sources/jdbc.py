@@ -1,12 +1,36 @@
-"""Parallel reads of a database table in ranges of a numeric column."""
+"""Reads of a table in ranges of a numeric column, one range per connection.
+
+``range_predicates`` splits ``[lo, hi]`` into ``n`` strides the way Spark's
+JDBC source does: the first range is open below and also takes NULLs, the last
+is open above, so every row falls in exactly one range whatever the bounds.
+The same predicates drive ``spark.read.jdbc(..., predicates=...)`` against a
+database and ``read_frame_in_ranges`` against a table already in Spark.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def range_predicates(column: str, lo: int | None, hi: int | None, n: int, quote: str = '"') -> list[str]:
+    """``n`` SQL predicates over ``column`` covering every row exactly once."""
+    col = f"{quote}{column}{quote}"
+    if lo is None or hi is None or n <= 1 or hi <= lo:
+        return ["1 = 1"]
+    n = min(n, hi - lo + 1)
+    stride = max(1, (hi - lo + 1) // n)
+    cuts = [lo + i * stride for i in range(1, n)]
+    preds = [f"{col} < {cuts[0]} OR {col} IS NULL"]
+    preds += [f"{col} >= {a} AND {col} < {b}" for a, b in zip(cuts, cuts[1:])]
+    preds.append(f"{col} >= {cuts[-1]}")
+    return preds
 
 
 def column_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict) -> tuple:
-    """Smallest and largest value of ``column`` (one small query).
+    """Smallest and largest value of ``column`` in a database table (one small query).
 
     The column is quoted as the table was created by Spark's writer, which
     keeps the case of its names.
@@ -19,16 +43,20 @@ def column_bounds(spark: SparkSession, url: str, table: str, column: str, proper
 
 def read_in_ranges(spark: SparkSession, url: str, table: str, column: str, num_partitions: int,
                    properties: dict | None = None, fetch_size: int = 10_000) -> DataFrame:
-    """Read ``table`` over ``num_partitions`` connections, each a range of ``column``.
-
-    The bounds only set the stride: Spark leaves the first range open below and
-    the last open above, and the first also takes NULLs, so every row is read
-    exactly once whatever the number of ranges.
-    """
+    """Read a database table over ``num_partitions`` connections, one range each."""
     props = dict(properties or {})
     props.setdefault("fetchsize", str(fetch_size))
     lo, hi = column_bounds(spark, url, table, column, props)
-    if lo is None:
-        return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(url, table, column=column, lowerBound=int(lo), upperBound=int(hi) + 1,
-                           numPartitions=max(1, num_partitions), properties=props)
+    preds = range_predicates(column, lo, hi, num_partitions)
+    return spark.read.jdbc(url, table, predicates=preds, properties=props)
+
+
+def read_frame_in_ranges(df: DataFrame, column: str, num_ranges: int) -> DataFrame:
+    """The rows of ``df`` read as ``num_ranges`` separate range scans, unioned.
+
+    Each range is its own filtered read, as each connection would be; the
+    filters reach the Parquet scan.
+    """
+    bounds = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    preds = range_predicates(column, bounds["lo"], bounds["hi"], num_ranges, quote="`")
+    return reduce(DataFrame.unionByName, [df.where(F.expr(p)) for p in preds])
