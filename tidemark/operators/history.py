@@ -178,13 +178,14 @@ def _norm_struct(flags=TRACKED_FLAGS) -> Column:
     return F.struct(*[normalized_flag(c).alias(c) for c in flags])
 
 
-def with_previous_row(kept: DataFrame, flags=TRACKED_FLAGS) -> DataFrame:
+def with_previous_row(kept: DataFrame, flags=TRACKED_FLAGS, within=()) -> DataFrame:
     """Attach the id's previous kept row (its release and normalised flags).
 
     The only shuffle is the hash exchange on (state, id); every id has at most
-    one row per release, so no group grows with the data.
+    one row per release, so no group grows with the data. ``within`` names
+    further columns that split an id's rows into separate sequences.
     """
-    w = Window.partitionBy(STATE, ID).orderBy(RELEASE)
+    w = Window.partitionBy(STATE, ID, *within).orderBy(RELEASE)
     return (
         kept.withColumn("_norm", _norm_struct(flags))
         .withColumn("_seen_release", F.lag(RELEASE).over(w))
@@ -239,23 +240,20 @@ def historize_with_shared_calendar(cells: DataFrame, probe: int, flags=TRACKED_F
 
     Rows of releases outside that calendar keep change_to, valid_from and
     valid_to NULL and are not current; for the others the previous release is
-    the calendar's, whether or not the state delivered it.
+    the calendar's, whether or not the state delivered it. One pass: rows
+    inside and outside the calendar form separate sequences of the window.
     """
     kept, _ = keep_distinct_cells(cells, flags)
     cal = broadcast_if_small(shared_calendar(release_calendar(cells), probe))
-    inside = kept.join(cal.select(RELEASE), RELEASE, "left_semi")
-    outside = kept.join(cal.select(RELEASE), RELEASE, "left_anti")
-    coded = with_previous_row(inside, flags).join(cal, RELEASE)
-    coded = coded.withColumn("change_to", change_code(F.col("prev_release"), F.col("is_latest")))
-    coded = coded.withColumn("actual", F.col("is_latest")).withColumns(validity_columns())
-    rest = outside.withColumns({
-        "change_to": F.lit(None).cast("string"),
-        "actual": F.lit(False),
-        "valid_from": F.lit(None).cast("date"),
-        "valid_to": F.lit(None).cast("date"),
+    x = kept.join(cal, RELEASE, "left").withColumn("_in", F.col("is_latest").isNotNull())
+    x = with_previous_row(x, flags, within=("_in",))
+    inside = F.col("_in")
+    x = x.withColumns({
+        "change_to": F.when(inside, change_code(F.col("prev_release"), F.col("is_latest"))),
+        "actual": F.coalesce(inside & F.col("is_latest"), F.lit(False)),
+        **{k: F.when(inside, v) for k, v in validity_columns().items()},
     })
-    cols = _history_cols(flags)
-    return coded.select(*cols).unionByName(rest.select(*cols))
+    return x.select(*_history_cols(flags))
 
 
 # --------------------------------------------------------------------------- pair steps
