@@ -228,10 +228,14 @@ def _history_cols(flags):
     return [STATE, RELEASE, ID, *flags, "change_to", "actual", "valid_from", "valid_to"]
 
 
-def historize_cells(cells: DataFrame, flags=TRACKED_FLAGS, keep_stale_actual: bool = False) -> DataFrame:
-    """Full history of all delivered rows: one row per kept (state, release, id)."""
+def historize_cells(cells: DataFrame, flags=TRACKED_FLAGS, keep_stale_actual: bool = False,
+                    calendar: DataFrame | None = None) -> DataFrame:
+    """Full history of all delivered rows: one row per kept (state, release, id).
+
+    ``calendar`` may be passed when the caller already built it from ``cells``.
+    """
     kept, _ = keep_distinct_cells(cells, flags)
-    calendar = release_calendar(cells)
+    calendar = release_calendar(cells) if calendar is None else calendar
     return code_releases(kept, calendar, flags, keep_stale_actual)
 
 

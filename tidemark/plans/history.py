@@ -212,7 +212,7 @@ def change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History rows per state, release and change status."""
     cells = _cells(spark, tables_dir)
     calendar = hist.release_calendar(cells)
-    return hist.change_audit(hist.historize_cells(cells), calendar)
+    return hist.change_audit(hist.historize_cells(cells, calendar=calendar), calendar)
 
 
 def release_catalog_entry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,7 +253,7 @@ def cell_presence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each cell's life in its state: first and last release, gaps and changes."""
     cells = _cells(spark, tables_dir)
     calendar = hist.release_calendar(cells)
-    return coverage.cell_presence_history(hist.historize_cells(cells), calendar)
+    return coverage.cell_presence_history(hist.historize_cells(cells, calendar=calendar), calendar)
 
 
 def approx_distinct_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
