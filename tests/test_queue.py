@@ -42,3 +42,13 @@ def test_sync_twice_appends_nothing(spark, tmp_path):
     assert first.count() == 1 and second.count() == 0
     stored = spark.read.parquet(queue)
     assert [r["gid"] for r in stored.collect()] == [1]
+
+
+def test_sequential_ids_are_dense_across_partitions(spark, tmp_path):
+    from tidemark.operators.ids import with_sequential_ids
+
+    path = str(tmp_path / "rows")
+    spark.range(0, 1000, 1, 7).write.parquet(path)
+    rows = spark.read.parquet(path)
+    ids = sorted(r["gid"] for r in with_sequential_ids(rows, 501).collect())
+    assert ids == list(range(501, 1501))
