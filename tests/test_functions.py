@@ -72,3 +72,13 @@ def test_link_names(spark):
     assert _one(spark, dataset_name("h"), "https://x/y/202404_Nordmark.zip", "h string") is None
     assert _one(spark, release_label("h"), "https://x/y/plain", "h string") == "plain"
     assert _one(spark, F.lit(1), 1, "x int") == 1
+
+
+def test_upload_time_ignores_session_time_zone(spark):
+    ts = dt.datetime(2024, 3, 31, 2, 4, 54)  # inside the daylight-saving gap of Europe/Berlin
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        assert _one(spark, format_upload_time("t"), ts, "t timestamp_ntz") == "31.03.2024, 02:04:54"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

@@ -30,8 +30,6 @@ NULL_CALL_TEXT = "NULL"
 UNKNOWN_UPLOADED = "unbekannt"
 DEFAULT_LYRCOUNT = 1
 
-# Day-first upload time the queue compares on.
-UPLOAD_TIME_FORMAT = "dd.MM.yyyy, HH:mm:ss"
 
 # An optional sign followed by decimal digits.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -93,8 +91,15 @@ def fill_default_uploaded(uploaded) -> Column:
 
 
 def format_upload_time(ts) -> Column:
-    """``2024-03-05 07:08:09.9`` gives ``05.03.2024, 07:08:09``: fractions cut off."""
-    return F.date_format(_col(ts), UPLOAD_TIME_FORMAT)
+    """``2024-03-05 07:08:09.9`` gives ``05.03.2024, 07:08:09``: fractions cut off.
+
+    Built from the timestamp's own fields, so a timestamp without time zone
+    reads the same in any session time zone (also inside a daylight-saving
+    gap, where a zone-based format would shift it).
+    """
+    t = _col(ts)
+    return F.format_string("%02d.%02d.%04d, %02d:%02d:%02d", F.dayofmonth(t), F.month(t), F.year(t),
+                           F.hour(t), F.minute(t), F.second(t))
 
 
 def parse_int_key(text) -> Column:
