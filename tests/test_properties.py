@@ -103,3 +103,16 @@ def test_quality_report_writes_quarantine(spark, data_root, tmp_path):
     conflicting = report.agg(F.sum("conflicting_ids")).first()[0]
     assert side.where("reason = 'conflicting rows'").select("partitioned", "change_from", "id").distinct() \
         .count() == conflicting
+
+
+def test_catalog_record_fields(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    rec = ph.release_catalog_entry(spark, tables).first()
+    cells = read_table(spark, tables, "release_cells")
+    assert rec["table_name"] == "coverage_history"
+    assert rec["row_count"] == cells.count()
+    assert rec["first_release"] == cells.agg(F.min("change_from")).first()[0]
+    assert rec["last_release"] == cells.agg(F.max("change_from")).first()[0]
+    assert rec["states"] == cells.select("partitioned").distinct().count()
+    assert (rec["source_kind"], rec["license"], rec["job_kind"]) == ("Webseite", "Eingeschränkte Nutzung",
+                                                                     "scheduler")
