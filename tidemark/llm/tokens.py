@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
-KEPT_STRETCHES = 400_000  # per task; at that number the memory starts anew
+KEPT_STRETCHES = 200_000  # per task; at that number the memory starts anew
 
 # The tokenizers' white space lacks the four separators that Python counts as such.
 _SEPARATORS = re.compile(r"[\x1c-\x1f]")
@@ -114,7 +114,7 @@ class Encoder:
         return ids[place + np.arange(len(place))], np.diff(limits, prepend=0)
 
 
-def text_runs(column: pa.Array, chars: int = 2_000_000) -> Iterator[tuple[int, list[str | None]]]:
+def text_runs(column: pa.Array, chars: int = 500_000) -> Iterator[tuple[int, list[str | None]]]:
     """Runs of whole texts of about ``chars`` characters: first row, texts."""
     run, size, begin = [], 0, 0
     for i, value in enumerate(column):
