@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import bound_batches
 from tidemark.llm.tokens import text_runs
 
 SIZE_BITS = 18
@@ -128,6 +129,7 @@ def train(rows: DataFrame, *, per_language: int = 400) -> Model:
     only sets the temperature. Rows with a null text or label are left out;
     without any row the model knows no language.
     """
+    bound_batches(rows.sparkSession)
     rows = rows.where("text is not null and label is not null")
     sizes = dict(rows.groupBy("label").count().limit(MOST_LANGUAGES + 1).collect())
     if len(sizes) > MOST_LANGUAGES:

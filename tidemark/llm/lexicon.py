@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import bound_batches
 from tidemark.llm.tokens import _SEPARATORS, KEPT_STRETCHES, Encoder, binary_rows, text_runs
 
 # Split pattern of vocabularies with word ends; white space between pieces is dropped.
@@ -188,6 +189,7 @@ def frequent_lexicon(text: DataFrame, tokenizer: str, size: int = 30_000) -> tup
 
     Counts cover all texts. Only the chosen words reach the driver.
     """
+    bound_batches(text.sparkSession)
     top = word_counts(text).orderBy(F.desc("n"), "word").limit(size).collect()
     words = sorted({row.word.encode() for row in top if len(row.word) < 100})
     encoder = WordEncoder(tokenizer)

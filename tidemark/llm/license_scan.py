@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import bound_batches
 from tidemark.llm.words import byte_set, byte_values, run_hashes, text_chunks
 
 GRAM = 3
@@ -147,6 +148,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     the share that a notice needs. A null text counts as empty. Rows that repeat
     an id share their notices.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found = notices(docs, templates, least).groupBy("id").agg(
         F.collect_set("label").alias("labels"), F.max("share").alias("share"),

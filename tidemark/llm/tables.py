@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.session import work_path
 
 
+BATCH_BYTES = 4_000_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand Python workers texts in small batches, so that long texts don't add up in memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 class WorkTables:
     """Parquet tables of one run below the cluster's shared checkpoint folder.
 
@@ -15,6 +23,7 @@ class WorkTables:
     """
 
     def __init__(self, spark: SparkSession, name: str):
+        bound_batches(spark)
         self.spark, self.root, self.count = spark, work_path(spark, name), 0
         self.paths: dict[int, str] = {}
 
