@@ -9,9 +9,11 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 
 from tidemark.plans import history, releases, uploads
 from tidemark.session import build_session, read_table
+from tidemark.sources.tables import path_exists
 
 
 def main(argv=None) -> None:
@@ -25,7 +27,7 @@ def main(argv=None) -> None:
     s.add_argument("--tables", required=True)
     s.add_argument("--queue", required=True)
     s.add_argument("--out", required=True)
-    s.add_argument("--as-of", default=uploads.DEFAULT_AS_OF)
+    s.add_argument("--as-of", default=None, help="run time; the current time if missing")
     i = sub.add_parser("ingest", help="load new releases and advance the watermarks")
     i.add_argument("--tables", required=True)
     i.add_argument("--deliveries", required=True)
@@ -39,13 +41,17 @@ def main(argv=None) -> None:
         out = history.run_historize(spark, read_table(spark, args.tables, history.CELLS), args.out)
         print(f"history rows: {out.count()}")
     elif args.job == "sync-queue":
-        rows, bad = uploads.upload_list_and_quarantine(spark, args.tables, args.as_of)
+        rows, bad = uploads.upload_list_and_quarantine(
+            spark, args.tables, args.as_of or f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%d %H:%M:%S}")
         added = uploads.sync_upload_queue_job(spark, rows, bad, args.queue, args.out)
         print(f"appended rows: {added.count()}")
     else:
+        # A later run goes on from the watermarks that the last one wrote.
+        marks = (spark.read.parquet(args.marks) if path_exists(spark, args.marks)
+                 else read_table(spark, args.tables, "state_marks"))
         paths = releases.ingest_releases_job(
             spark, read_table(spark, args.tables, "listing_pages"), read_table(spark, args.tables, "release_archives"),
-            read_table(spark, args.tables, "state_marks"), args.deliveries, args.marks, args.out)
+            marks, args.deliveries, args.marks, args.out)
         print(f"loaded rows: {spark.read.parquet(paths['loaded']).count()}")
 
 

@@ -115,11 +115,11 @@ def approx_distinct_cells(cells: DataFrame) -> DataFrame:
     """Estimated distinct ids per state and release from theta sketches.
 
     Sketches merge map-side, so each group costs a bounded buffer whatever its
-    size; below the sketch's nominal entries the count is exact.
+    size; below the sketch's nominal entries the count is exact. NULL ids count as
+    none, so a release without any id has 0.
     """
     return (
-        cells.where(F.col(ID).isNotNull())
-        .groupBy(STATE, RELEASE)
+        cells.groupBy(STATE, RELEASE)
         .agg(F.theta_sketch_estimate(F.theta_sketch_agg(ID, THETA_LG_NOMINAL_ENTRIES)).cast("double")
              .alias("distinct_ids_est"))
     )

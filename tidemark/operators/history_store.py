@@ -49,6 +49,7 @@ class HistoryStore:
         self.deliveries_path = f"{self.root}/deliveries"
         self.history_path = f"{self.root}/history"
         self.counts_path = f"{self.root}/release_counts"
+        self.sizes_path = f"{self.root}/history_sizes"
         self.cell_schema = cell_schema
 
     # ------------------------------------------------------------------ reading
@@ -61,13 +62,21 @@ class HistoryStore:
         return df.select(*self.cell_schema.fieldNames())
 
     def history(self) -> DataFrame:
+        """The coded history, without releases that have lost all their rows.
+
+        An overwrite cannot empty a partition, so the number of rows last written
+        per release decides whether its files count.
+        """
         schema = T.StructType(
             [T.StructField("id", T.LongType())]
             + [T.StructField(c, T.DoubleType()) for c in TRACKED_FLAGS]
             + [T.StructField("change_to", T.StringType()), T.StructField("actual", T.BooleanType()),
                T.StructField("valid_from", T.DateType()), T.StructField("valid_to", T.DateType()),
                T.StructField(STATE, T.IntegerType()), T.StructField(RELEASE, T.StringType())])
-        return self.spark.read.schema(schema).parquet(self.history_path).select(*HISTORY_COLUMNS)
+        history = self.spark.read.schema(schema).parquet(self.history_path).select(*HISTORY_COLUMNS)
+        emptied = self.spark.read.schema(f"rows bigint, {STATE} int, {RELEASE} string").parquet(self.sizes_path)
+        return history.join(emptied.where("rows = 0").select(STATE, RELEASE), [STATE, RELEASE], "left_anti").select(
+            *HISTORY_COLUMNS)
 
     # ------------------------------------------------------------------ updating
 
@@ -116,7 +125,13 @@ class HistoryStore:
         source = cells.where(pairs_filter(sorted(needed)))
         kept, _ = keep_distinct_cells(source)
         coded = code_releases(kept, calendar).where(pairs_filter(sorted(affected)))
+        coded = coded.cache()
         write_partitioned(coded, self.history_path, [STATE, RELEASE], mode="overwrite", dynamic=True)
+        sizes = {(r[STATE], r[RELEASE]): r["count"] for r in coded.groupBy(STATE, RELEASE).count().collect()}
+        coded.unpersist()
+        written = self.spark.createDataFrame([(sizes.get(pair, 0), *pair) for pair in sorted(affected)],
+                                             f"rows bigint, {STATE} int, {RELEASE} string")
+        write_partitioned(written, self.sizes_path, [STATE, RELEASE], mode="overwrite", dynamic=True)
         calendar.unpersist()
         release_small_sides()
         return sorted(affected)

@@ -127,7 +127,7 @@ def latest_per_key(snapshots: DataFrame, key: str = "fod_id", order: str = "fid"
     (NULL marker, fid, row) rather than a window, so partial aggregation keeps
     a project with very many records from landing in one task.
     """
-    others = [c for c in snapshots.columns if c not in (key,)]
+    others = [order, *[c for c in snapshots.columns if c not in (key, order)]]
     ranked = F.struct(F.col(order).isNull().alias("_null_first"), *[F.col(c) for c in others])
     best = snapshots.groupBy(key).agg(F.max(ranked).alias("_best"))
     return best.select(*[F.col(f"_best.{c}").alias(c) if c != key else F.col(key) for c in snapshots.columns])

@@ -139,8 +139,10 @@ def mark_new_ids(spark: SparkSession, tables_dir: str, older: str = "202401", ne
 def promote_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each state's latest release coded against its previous one, all rows current."""
     cells = _cells(spark, tables_dir)
-    kept, _ = hist.keep_distinct_cells(cells)
-    return hist.promote_current(kept, hist.release_calendar(cells))
+    calendar = hist.release_calendar(cells)
+    latest = cells.join(hist.last_two_releases(calendar), [hist.STATE, hist.RELEASE], "left_semi")
+    kept, _ = hist.keep_distinct_cells(latest)
+    return hist.promote_current(kept, calendar)
 
 
 # --------------------------------------------------------------------------- full history

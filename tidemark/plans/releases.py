@@ -146,13 +146,14 @@ def load_plan(pages: DataFrame, archives: DataFrame, marks: DataFrame) -> dict[s
     to_load = pending.where(F.col("decision") == "load").select(
         "kennung", "release", file_name("href").alias("file_name")).distinct()
     named = archives.select("path", "content", file_name("path").alias("file_name"))
-    chosen = named.join(broadcast_if_small(to_load), "file_name")
+    chosen = named.join(to_load.select("file_name"), "file_name", "left_semi")  # once, whoever owns it
     lines = ar.member_lines(chosen).cache()
     headers, data, _ = ar.split_members(lines)
     rejected = ar.unexpected_columns(headers).withColumn("error", F.lit(None).cast("string")).unionByName(
-        ar.unreadable_archives(lines).withColumn("extra_columns", F.array().cast("array<string>")))
+        ar.unreadable_archives(lines).unionByName(ar.malformed_numbers(data, headers)).withColumn(
+            "extra_columns", F.array().cast("array<string>")))
     rows = ar.typed_rows(data, headers.join(rejected, "path", "left_anti"))
-    owners = chosen.select("path", "kennung", "release")
+    owners = named.select("path", "file_name").join(to_load, "file_name").select("path", "kennung", "release")
     loaded = rows.join(broadcast_if_small(owners), "path").select(
         F.col("kennung").alias("partitioned"), F.col("release").alias("change_from"), "id", *TRACKED_FLAGS,
         F.lit(True).alias("actual"), F.lit(None).cast("string").alias("change_to"))
@@ -180,16 +181,23 @@ def ingest_releases_job(spark: SparkSession, pages: DataFrame, archives: DataFra
        loses a release.
     2. Only then the watermarks are written to ``marks_path``.
     Rejected archives and links matching no state are written under
-    ``work_root``; a catalog record is appended and the table commented.
+    ``work_root``; a catalog record is appended and the table commented. A run
+    that finds nothing new only writes those reports.
     """
     plan = load_plan(pages, archives, marks)
     staged = f"{work_root}/loaded"
     plan["rows"].write.mode("overwrite").parquet(staged)
-    loaded = spark.read.parquet(staged)
+    loaded = spark.read.schema(plan["rows"].schema).parquet(staged)
     write_partitioned(loaded, deliveries_path, ["partitioned", "change_from"], mode="overwrite", dynamic=True)
     plan["rejected"].write.mode("overwrite").parquet(f"{work_root}/rejected_archives")
     plan["unmatched"].write.mode("overwrite").parquet(f"{work_root}/unmatched_links")
-    advance_marks(marks, loaded).write.mode("overwrite").parquet(marks_path)
+    # One row per state; held here because the marks may be read from where they are written.
+    moved = advance_marks(marks, loaded)
+    spark.createDataFrame(moved.collect(), moved.schema).coalesce(1).write.mode("overwrite").parquet(marks_path)
+    if loaded.isEmpty():
+        plan["lines"].unpersist()
+        release_small_sides()
+        return {"deliveries": deliveries_path, "marks": marks_path, "loaded": staged}
     stats = loaded.agg(F.count(F.lit(1)).alias("row_count"), F.min("change_from").alias("first_release"),
                        F.max("change_from").alias("last_release"),
                        F.count_distinct("partitioned").cast("int").alias("states"))

@@ -104,7 +104,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     if df.count() > max_rows:
         return df
     size = _cached_bytes(df)
-    if size is not None and size > max_bytes:
+    if size is None or size > max_bytes:
         return df
     return F.broadcast(df)
 

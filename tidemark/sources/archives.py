@@ -10,8 +10,10 @@ the fields, and headers are matched to data lines by a join on the member.
 from __future__ import annotations
 
 import sys
+import codecs
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -41,16 +43,34 @@ RELEASE_CSV_TYPES = {"id": "bigint", **{c: "double" for c in TRACKED_FLAGS}, "ge
                      "nr_gesamt": "double", "nr_alle": "double"}
 
 
+# A decimal number; a cast alone would also take codes such as 12d.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+READ_BYTES = 1 << 20
+
+
 def _is_top_level_csv(name: str) -> bool:
     return "/" not in name and name.endswith(CSV_SUFFIX)
 
 
-def _decode(data: bytes) -> str:
-    """UTF-8 (with or without byte order mark), else Latin-1, which reads any byte."""
-    try:
-        return data.decode("utf-8-sig")
-    except UnicodeDecodeError:
-        return data.decode("latin-1")
+def _encoding(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> str:
+    """UTF-8 (with or without byte order mark), else Latin-1, which reads any byte.
+
+    Reads the member to its end in parts, so a damaged one raises here, before
+    any of its lines is used.
+    """
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    encoding = "utf-8-sig"
+    with archive.open(info) as member:
+        while True:
+            part = member.read(READ_BYTES)
+            if encoding != "latin-1":
+                try:
+                    decoder.decode(part, final=not part)
+                except UnicodeDecodeError:
+                    encoding = "latin-1"
+            if not part:
+                return encoding
 
 
 def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -59,23 +79,22 @@ def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
             try:
-                archive = zipfile.ZipFile(io.BytesIO(bytes(content)))
-            except zipfile.BadZipFile as exc:
+                archive = zipfile.ZipFile(io.BytesIO(content))
+                members = [(info, _encoding(archive, info)) for info in archive.infolist()
+                           if not info.is_dir() and _is_top_level_csv(info.filename)]
+            except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError) as exc:
                 # An unreadable archive is one row with line_no -1 and the error.
                 buf.append((path, None, UNREADABLE_LINE_NO, f"unreadable archive: {exc}"))
                 continue
             with archive:
-                for info in archive.infolist():
-                    if info.is_dir() or not _is_top_level_csv(info.filename):
-                        continue
-                    lines = _decode(archive.read(info)).split("\n")
-                    if lines and lines[-1] == "":
-                        lines.pop()
-                    for no, line in enumerate(lines):
-                        buf.append((path, info.filename, no, line[:-1] if line.endswith("\r") else line))
-                        if len(buf) >= LINES_PER_BATCH:
-                            yield pd.DataFrame(buf, columns=cols)
-                            buf = []
+                for info, encoding in members:
+                    with io.TextIOWrapper(archive.open(info), encoding, newline="\n") as text:
+                        for no, line in enumerate(text):
+                            line = line.removesuffix("\n").removesuffix("\r")
+                            buf.append((path, info.filename, no, line))
+                            if len(buf) >= LINES_PER_BATCH:
+                                yield pd.DataFrame(buf, columns=cols)
+                                buf = []
     if buf:
         yield pd.DataFrame(buf, columns=cols)
 
@@ -83,8 +102,8 @@ def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def member_lines(archives: DataFrame) -> DataFrame:
     """Every line of every top-level ``*.csv`` member; the header is line 0.
 
-    Members in sub-folders and other files are skipped. An archive that cannot
-    be opened gives one row with ``line_no`` -1 and the error as ``line``.
+    Members in sub-folders and other files are skipped, and members are read
+    line by line. An archive that cannot be read to its end gives one row with ``line_no`` -1 and the error as ``line``.
     Archives are spread over tasks by path before unpacking.
     """
     src = archives.select("path", "content")
@@ -122,7 +141,8 @@ def split_members(lines: DataFrame) -> tuple[DataFrame, DataFrame, int]:
 def typed_rows(data: DataFrame, headers: DataFrame, types: dict[str, str] = RELEASE_CSV_TYPES) -> DataFrame:
     """Data lines as typed columns, found by header name.
 
-    Numbers treat an empty field as missing; text keeps a quoted empty string.
+    Numbers treat an empty or malformed field as missing (see
+    ``malformed_numbers``); text keeps a quoted empty string.
     Header columns not in ``types`` are not returned.
     """
     x = data.join(broadcast_if_small(headers), ["path", "member"])
@@ -131,7 +151,7 @@ def typed_rows(data: DataFrame, headers: DataFrame, types: dict[str, str] = RELE
         raw = F.element_at(F.col("fields"), F.array_position(F.col("header"), name).cast("int"))
         raw = F.when(F.array_position(F.col("header"), name) > 0, raw)
         if typ != "string":
-            raw = F.nullif(raw, F.lit("")).cast(typ)
+            raw = F.nullif(raw, F.lit("")).try_cast(typ)
         cols.append(raw.alias(name))
     return x.select("path", "member", "line_no", *cols)
 
@@ -144,6 +164,19 @@ def unexpected_columns(headers: DataFrame, allowed=tuple(RELEASE_CSV_TYPES)) ->
     return extra.groupBy("path").agg(F.sort_array(F.collect_set("name")).alias("extra_columns"))
 
 
+def malformed_numbers(data: DataFrame, headers: DataFrame, types: dict[str, str] = RELEASE_CSV_TYPES) -> DataFrame:
+    """Archives with a word in a number column, and one such column."""
+    bad = []
+    fields = data.join(headers, ["path", "member"])
+    for name, typ in types.items():
+        if typ != "string":
+            place = F.array_position(F.col("header"), name).cast("int")
+            raw = F.nullif(F.when(place > 0, F.element_at(F.col("fields"), place)), F.lit(""))
+            bad.append(F.when(raw.isNotNull() & raw.try_cast(typ).isNull(), F.lit(name)))
+    found = fields.select("path", F.coalesce(*bad).alias("column")).where(F.col("column").isNotNull())
+    return found.groupBy("path").agg(F.concat(F.lit("malformed number in column "), F.min("column")).alias("error"))
+
+
 def unreadable_archives(lines: DataFrame) -> DataFrame:
     """Archives that could not be opened, with the error."""
     return lines.where(F.col("line_no") == UNREADABLE_LINE_NO).select("path", F.col("line").alias("error"))
@@ -166,7 +199,7 @@ def infer_types(data: DataFrame, headers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count(v).alias("present"),
         F.count(F.when(v.rlike(r"^[+-]?[0-9]+$") & v.try_cast("bigint").isNotNull(), True)).alias("ints"),
-        F.count(F.when(v.try_cast("double").isNotNull(), True)).alias("numbers"),
+        F.count(F.when(v.rlike(NUMBER), True)).alias("numbers"),
         F.count(F.when(F.lower(v).isin("true", "false"), True)).alias("bools"),
     )
     x = cols.join(stats, ["path", "member", "pos"], "left").na.fill(0, ["n", "present", "ints", "numbers", "bools"])

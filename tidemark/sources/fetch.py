@@ -10,6 +10,7 @@ and a task may run twice, so write the result before using it more than once.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import sys
 import urllib.error
 import urllib.request
@@ -38,7 +39,7 @@ def _fetch_one(url: str, timeout: float) -> tuple:
             return url, int(status), now, body, None
     except urllib.error.HTTPError as e:
         return url, int(e.code), now, None, str(e)
-    except (urllib.error.URLError, OSError, ValueError) as e:
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as e:
         return url, None, now, None, str(e)
 
 

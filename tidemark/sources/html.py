@@ -29,7 +29,7 @@ class _AnchorCollector(HTMLParser):
     def __init__(self, tag: str, class_string: str | None, attribute: str):
         super().__init__(convert_charrefs=True)
         self.tag, self.class_string, self.attribute = tag, class_string, attribute
-        self.values: list[str] = []
+        self.values: list[str | None] = []
 
     def handle_starttag(self, tag, attrs):
         if tag != self.tag:
@@ -37,11 +37,10 @@ class _AnchorCollector(HTMLParser):
         found = dict(attrs)
         if self.class_string is not None and found.get("class") != self.class_string:
             return
-        if self.attribute in found and found[self.attribute] is not None:
-            self.values.append(found[self.attribute])
+        self.values.append(found.get(self.attribute))
 
 
-def _collect(page: str | None, tag: str, class_string: str | None, attribute: str) -> list[str] | None:
+def _collect(page: str | None, tag: str, class_string: str | None, attribute: str) -> list[str | None] | None:
     if page is None:
         return None
     parser = _AnchorCollector(tag, class_string, attribute)
@@ -54,7 +53,8 @@ def attribute_values(html: Column, tag: str = "a", class_string: str | None = DO
                      attribute: str = "href") -> Column:
     """Values of ``attribute`` on every ``tag`` whose class string equals
     ``class_string`` exactly (whole string, same order and case); ``None``
-    matches any class. Values are taken as written, not resolved."""
+    matches any class. Values are taken as written, not resolved; a tag
+    without the attribute gives NULL."""
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def extract(pages: pd.Series) -> pd.Series:

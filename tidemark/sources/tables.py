@@ -16,12 +16,11 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, mode: str = "ove
     A rebalance on the partition columns lets adaptive execution split a hot
     partition (one large state) over several tasks and merge small ones, so
     each task writes few files instead of one per partition it happens to hold.
-    ``dynamic`` replaces only the partitions present in ``df``.
+    ``dynamic`` replaces only the partitions present in ``df``; otherwise an
+    overwrite replaces the whole table, whatever the session's default.
     """
     writer = df.hint("rebalance", *partition_cols).write.mode(mode).partitionBy(*partition_cols)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    writer.option("partitionOverwriteMode", "dynamic" if dynamic else "static").parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -35,10 +34,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def register_table(spark: SparkSession, name: str, path: str, comment: str | None = None) -> None:
     """Name a Parquet folder in the session catalog and set its comment.
 
-    The table is external: dropping the catalog entry leaves the files alone.
+    The table is external: dropping the catalog entry leaves the files alone. A
+    table of this name that is not external owns its data and is not replaced.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} exists as {kind}; only an external table can be replaced")
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
     if comment is not None:
         text = comment.replace("'", "\\'")
         spark.sql(f"COMMENT ON TABLE {name} IS '{text}'")

@@ -90,7 +90,7 @@ class UploadStreamState:
     def _partials(self, path: str, schema: str) -> DataFrame:
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path).drop(BATCH)
+        return self.spark.read.schema(f"{schema}, {BATCH} string").parquet(path).drop(BATCH)
 
     def rollups(self, keys: DataFrame | None = None) -> DataFrame:
         """Feed rollups over everything seen (optionally only for ``keys``)."""
