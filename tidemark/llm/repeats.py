@@ -196,17 +196,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                          .select("id", "text_key").distinct())
 
     runs = tables.save(rolling_blocks(named, window))
-    shared = (runs.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"),
-                                         F.max("indexed").alias("indexed"))
-              .where("low < high").select("anchor", "indexed"))
+    # Aggregates are written before they are joined, so that a join can split a popular key.
+    shared = tables.save(runs.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"),
+                                                    F.max("indexed").alias("indexed"))
+                         .where("low < high").select("anchor", "indexed"))
     hits = (runs.drop("indexed").join(shared, "anchor").groupBy("id")
             .agg(F.collect_list(F.struct("start", "length", "indexed")).alias("hits")))
     found = tables.save(window_hashes(
         named.join(hits, "id").join(copies, ["id", "text_key"], "left_anti"), window))
     tables.drop(runs)
 
-    first = (found.groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-             .where("low < high").select("hash", "low"))
+    first = tables.save(found.groupBy("hash").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                        .where("low < high").select("hash", "low"))
     marks = (found.join(first, "hash").where("id > low").groupBy("id", "text_key")
              .agg(F.collect_list("start").alias("marks")))
     marks = tables.save(marks.unionByName(copies.withColumn("marks", F.array(F.lit(-1)))))
