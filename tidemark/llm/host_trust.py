@@ -62,7 +62,7 @@ def spread(seeds: DataFrame, links: DataFrame, tables: WorkTables, *, damping: f
 
 def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]], *, id_col: str = "page_id",
                 url_col: str = "url", html_col: str = "html", ratio: float = 2.0, damping: float = 0.85,
-                tolerance: float = 1e-4, most_rounds: int = 50) -> DataFrame:
+                tolerance: float = 0.01, most_rounds: int = 30) -> DataFrame:
     """Verdict of every page: id, host, path, rule, verdict.
 
     ``rules`` are (host, path, allow or block). A rule fits its host and all

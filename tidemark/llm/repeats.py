@@ -191,8 +191,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     twin = F.xxhash64("text", F.lit(1)).alias("twin")
     hashed = tables.save(named.select("id", "text_key", twin))
-    source = hashed.groupBy("text_key", "twin").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    copies = tables.save(hashed.join(source.where("low < high"), ["text_key", "twin"]).where("id > low")
+    source = tables.save(hashed.groupBy("text_key", "twin").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                         .where("low < high"))
+    copies = tables.save(hashed.join(source, ["text_key", "twin"]).where("id > low")
                          .select("id", "text_key").distinct())
 
     runs = tables.save(rolling_blocks(named, window))
