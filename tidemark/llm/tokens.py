@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
-KEPT_STRETCHES = 200_000  # per task; at that number the memory starts anew
+KEPT_STRETCHES = 600_000  # per task; at that number the memory starts anew
 
 # The tokenizers' white space lacks the four separators that Python counts as such.
 _SEPARATORS = re.compile(r"[\x1c-\x1f]")
@@ -77,7 +77,8 @@ class Encoder:
 
     def merge(self, stretch: str) -> list[int]:
         """Ids of one stretch, by the tokenizer's own merges."""
-        return [token.id for piece in self.pieces.findall(stretch)
+        plain = stretch.removeprefix(" ").isalpha()  # most are one piece, which needs no pattern
+        return [token.id for piece in ([stretch] if plain else self.pieces.findall(stretch))
                 for token in self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))]
 
     def keep(self, ids: list[int]) -> None:
