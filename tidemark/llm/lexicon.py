@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import bound_batches
+from tidemark.llm.tables import WorkTables
 from tidemark.llm.tokens import _SEPARATORS, KEPT_STRETCHES, Encoder, binary_rows, text_runs
 
 # Split pattern of vocabularies with word ends; white space between pieces is dropped.
@@ -185,12 +185,20 @@ def word_counts(text: DataFrame) -> DataFrame:
 
 
 def frequent_lexicon(text: DataFrame, tokenizer: str, size: int = 30_000) -> tuple[bytes, dict]:
-    """Compile the ``size`` most frequent words of column text with their token ids.
+    """Compile the most frequent words of column text, ``size`` at most, with their token ids.
 
-    Counts cover all texts. Only the chosen words reach the driver.
+    Counts cover all texts, and words that are equally frequent are chosen or
+    left out together. Only the chosen words and how many words share each
+    frequency reach the driver.
     """
-    bound_batches(text.sparkSession)
-    top = word_counts(text).orderBy(F.desc("n"), "word").limit(size).collect()
+    counts = WorkTables(text.sparkSession, "lexicon").save(word_counts(text))
+    least, chosen = None, 0
+    for row in sorted(counts.groupBy("n").count().collect(), reverse=True):
+        chosen += row["count"]
+        if chosen > size:
+            break
+        least = row.n
+    top = counts.where(F.col("n") >= least).collect() if least else []
     words = sorted({row.word.encode() for row in top if len(row.word) < 100})
     encoder = WordEncoder(tokenizer)
     ids = [encoder.merge(word.decode()) for word in words]
