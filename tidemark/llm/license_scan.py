@@ -18,7 +18,7 @@ from tidemark.llm.tables import bound_batches
 from tidemark.llm.words import byte_set, byte_values, run_hashes, text_chunks
 
 GRAM = 3
-SLACK = 8  # words that may be added or missing between neighbouring parts of a notice
+SLACK = 8  # words that may be added or missing between parts of a notice; half a short template at most
 GAPS = byte_set((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F)) & ~byte_set((0x41, 0x5A))  # A-Z count as a-z
 
 # Phrases that name a licence wherever they occur, and their labels.
@@ -124,7 +124,8 @@ def notices(docs: DataFrame, templates: tuple[tuple[str, str], ...], least: floa
     diagonals = votes.groupBy("id", "template", "size", (F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.collect_set("place").alias("places"), F.min("at").alias("start"), F.max("at").alias("end"))
     order = Window.partitionBy("id", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > SLACK, F.lit(True))
+    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > F.least(F.lit(SLACK), F.col("size") / 2),
+                       F.lit(True))
     merged = diagonals.withColumn("apart", apart.cast("int")).withColumn("notice", F.sum("apart").over(order))
     spans = merged.groupBy("id", "template", "size", "notice").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
