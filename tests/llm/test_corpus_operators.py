@@ -23,6 +23,8 @@ from tidemark.llm import (
     simhash,
     tokens,
 )
+from tidemark.llm.components import connected_components
+from tidemark.llm.tables import WorkTables
 
 WORDS = [f"w{i}" for i in range(400)]
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -81,6 +83,26 @@ def test_near_duplicates_against_all_pairs(spark, texts):
     assert prints[texts.index(None)] == prints[texts.index("")] == 0
 
 
+@pytest.mark.parametrize(("distance", "crowded"), [(4, 5), (3, 5), (4, 10_000), (3, 10_000)])
+def test_links_connect_all_close_fingerprints(spark, distance, crowded):
+    draw = random.Random(distance)
+    prints = {draw.getrandbits(64) for _ in range(20)}
+    for center in sorted(prints)[:4]:  # groups whose members all differ
+        prints |= {center ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 7))) for _ in range(40)}
+    prints = sorted(value - 2**64 if value >= 2**63 else value for value in prints)
+    want = {}
+    for low in prints:
+        reached = [] if low in want else [low]
+        for a in reached:
+            want[a] = low
+            reached += [b for b in prints if b not in reached and ((a ^ b) % 2**64).bit_count() <= distance]
+    tables = WorkTables(spark, "links")
+    made = spark.createDataFrame([(p,) for p in prints], "print long")
+    links = simhash.close_links(made, distance, tables, crowded)
+    roots = {r.a: r.b for r in connected_components(links, tables).collect()}
+    assert {p: roots.get(p, p) for p in prints} == want
+
+
 def test_packing_covers_every_token(spark, texts, tmp_path):
     got = queries.packed_sequences(spark, write(table(spark, texts), tmp_path, "documents")).collect()
     plain = Tokenizer.from_str(tokens.tokenizer_file("byte_bpe_50k.json"))
@@ -189,9 +211,10 @@ def test_secrets_and_redaction(spark):
 
 def test_licenses(spark):
     made = ["Released under the MIT  License.", "x " * 30 + license_scan.TEMPLATES[3][1] + " y", "no license", None,
-            "mit license, Apache-License; general public license mit license"]
+            "mit license, Apache-License; general public license mit license", "Licensed under CC BY 4.0. " * 30]
     got = {r.doc_id: r for r in license_scan.scan_licenses(table(spark, made)).collect()}
-    assert [got[i].labels for i in range(5)] == [["mit"], ["bsd"], [], [], ["apache", "gpl", "mit"]]
+    assert [got[i].labels for i in range(6)] == [["mit"], ["bsd"], [], [], ["apache", "gpl", "mit"], ["cc-by"]]
+    assert len(got[5].notices) == 30
     assert (got[4].n_named, got[4].first_word, got[4].last_word, got[3].n_words) == (4, 0, 7, 0)
 
 

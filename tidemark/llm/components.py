@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import WorkTables
 
 
-def _point(links: DataFrame, smaller: bool) -> DataFrame:
+def _point(links: DataFrame, smaller: bool, tables: WorkTables) -> DataFrame:
     """Link each node's neighbours to the least node among them and the node itself.
 
     With ``smaller`` a node only sees neighbours below itself, else it moves
-    only those above. The least neighbour comes from a partial aggregate and is
-    joined back, so a node with very many links is split over tasks.
+    only those above. The least neighbour comes from a partial aggregate that is
+    written before it is joined back, so that the join can split a node with
+    very many links over tasks.
     """
     if smaller:
         sides = links
     else:
         sides = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = sides.groupBy("a").agg(F.min("b").alias("low"))
+    least = tables.save(sides.groupBy("a").agg(F.min("b").alias("low")))
     pointed = sides.join(least, "a")
     if smaller:
         moved = pointed.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -44,6 +45,6 @@ def connected_components(links: DataFrame, tables: WorkTables) -> DataFrame:
         if mark == state:
             return links
         state = mark
-        moved = tables.save(_point(_point(links, smaller=False), smaller=True))
+        moved = tables.save(_point(tables.save(_point(links, False, tables)), True, tables))
         tables.drop(links)
         links = moved

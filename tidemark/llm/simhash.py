@@ -23,6 +23,7 @@ from tidemark.llm.tables import WorkTables
 
 BITS = 64
 CANDIDATE_COST = 0.1  # of comparing a candidate pair, against 1 for shuffling a probe
+CROWDED = 20_000  # fingerprints under one key, from which midpoints cost less than pairs
 
 
 def fingerprint_text(text: str | None, shingle: int) -> int:
@@ -146,11 +147,32 @@ def _signed(value: int) -> int:
     return value - 2**64 if value >= 2**63 else value
 
 
-def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
-    """Pairs (a, b) of different fingerprints at ``distance`` bits or fewer.
+def midpoint_links(prints: DataFrame, distance: int) -> DataFrame:
+    """Links (a, b) that connect what all pairs at ``distance`` or fewer would connect.
 
-    ``prints`` holds each fingerprint once in column ``print``. A pair may occur
-    once per part that finds it.
+    Two fingerprints are that close if a point lies within half the distance of
+    both (rounded up for one of them). Whatever is near a point links to one
+    fingerprint there, so the links grow with the fingerprints and not with
+    their pairs.
+    """
+    near = distance // 2
+    flips = F.array(*[F.lit(_signed(sum(1 << bit for bit in chosen)))
+                      for t in range(distance - near + 1) for chosen in combinations(range(BITS), t)])
+    around = prints.select("print", F.explode(flips).alias("flip")).select(
+        "print", F.col("print").bitwiseXOR(F.col("flip")).alias("point"), (F.bit_count("flip") <= near).alias("near"))
+    hubs = around.groupBy("point").agg(F.min(F.when(F.col("near"), F.col("print"))).alias("hub"),
+                                       F.count("*").alias("n")).where("hub is not null and n > 1")
+    return (around.join(hubs, "point").where("print != hub")
+            .select(F.col("print").alias("a"), F.col("hub").alias("b")).distinct())
+
+
+def close_links(prints: DataFrame, distance: int, tables: WorkTables, crowded: int = CROWDED) -> DataFrame:
+    """Links (a, b) between different fingerprints at ``distance`` bits or fewer.
+
+    ``prints`` holds each fingerprint once in column ``print``. The links connect
+    all that are so close. They are the pairs themselves, which may occur once
+    per part that finds them, except where more than ``crowded`` fingerprints
+    agree on a part: those link over midpoints.
     """
     parts = plan_parts(*bit_counts(prints), distance)
     masks, flips = [], []
@@ -165,10 +187,18 @@ def close_pairs(prints: DataFrame, distance: int) -> DataFrame:
         for part, (mask, own) in enumerate(zip(masks, flips)) for flip in own])).alias("p"))
     probes = probes.select("p.part", F.col("print").bitwiseAND(F.col("p.mask")).bitwiseXOR(F.col("p.flip"))
                            .alias("key"), F.col("print").alias("b"))
+    full = tables.save(index.groupBy("part", "key").count().where(F.col("count") > crowded).select("part", "key"))
+    links = None
+    if not full.isEmpty():
+        # Each fingerprint under a key also probes that key, so the probes name both sides.
+        links = midpoint_links(probes.join(full, ["part", "key"], "left_semi")
+                               .select(F.col("b").alias("print")).distinct(), distance)
+        index = index.join(full, ["part", "key"], "left_anti")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    return (index.alias("i").join(probes.alias("p"), (F.col("i.part") == F.col("p.part"))
-                                  & (F.col("i.key") == F.col("p.key")) & (F.col("a") < F.col("b")) & near)
-            .select("a", "b"))
+    pairs = (index.alias("i").join(probes.alias("p"), (F.col("i.part") == F.col("p.part"))
+                                   & (F.col("i.key") == F.col("p.key")) & (F.col("a") < F.col("b")) & near)
+             .select("a", "b"))
+    return pairs if links is None else pairs.unionByName(links)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
@@ -185,10 +215,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tables = WorkTables(docs.sparkSession, "near-duplicates")
     marked = tables.save(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle).alias("print")))
     prints = tables.save(marked.groupBy("print").agg(F.min("id").alias("low")))
-    stars = connected_components(close_pairs(prints, distance), tables)
+    stars = connected_components(close_links(prints, distance, tables), tables)
     roots = prints.join(stars, prints["print"] == stars["a"], "left").select(
         "print", "low", F.coalesce("b", "print").alias("root"))
-    lowest = roots.groupBy("root").agg(F.min("low").alias("component_id"))
+    lowest = tables.save(roots.groupBy("root").agg(F.min("low").alias("component_id")))
     of_print = roots.join(lowest, "root").select("print", "component_id")
     return marked.join(of_print, "print").select(F.col("id").alias(id_col), F.col("print").alias("fingerprint"),
                                                  "component_id")
