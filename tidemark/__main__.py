@@ -4,6 +4,7 @@
     python -m tidemark sync-queue --tables /data/tables --queue /data/upload_queue --out /data/sync_run
     python -m tidemark ingest --tables /data/tables --deliveries /data/deliveries \\
         --marks /data/state_marks --out /data/ingest_run
+    python -m tidemark update --tables /data/tables --out /data/coverage
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from tidemark.plans import history, releases, uploads
+from tidemark.plans import history, monthly, releases, uploads
 from tidemark.session import build_session, read_table
 from tidemark.sources.tables import path_exists
 
@@ -33,6 +34,9 @@ def main(argv=None) -> None:
     i.add_argument("--deliveries", required=True)
     i.add_argument("--marks", required=True)
     i.add_argument("--out", required=True)
+    u = sub.add_parser("update", help="load new releases and update the history with them")
+    u.add_argument("--tables", required=True)
+    u.add_argument("--out", required=True, help="folder that all monthly runs share")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -45,6 +49,11 @@ def main(argv=None) -> None:
             spark, args.tables, args.as_of or f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%d %H:%M:%S}")
         added = uploads.sync_upload_queue_job(spark, rows, bad, args.queue, args.out)
         print(f"appended rows: {added.count()}")
+    elif args.job == "update":
+        written = monthly.update_coverage(spark, *(
+            read_table(spark, args.tables, name) for name in ("listing_pages", "release_archives", "state_marks")),
+            args.out)
+        print(f"releases written: {len(written)}")
     else:
         # A later run goes on from the watermarks that the last one wrote.
         marks = (spark.read.parquet(args.marks) if path_exists(spark, args.marks)

@@ -13,9 +13,10 @@ those releases can change:
 Those releases are recomputed from the deliveries of themselves and their
 predecessors and written back with dynamic partition overwrite; every other
 partition keeps its files. The release calendar comes from a small table of
-per-batch row counts per (state, release), so no update scans all deliveries. Each step is idempotent: a batch is written under
-its own id (a replay overwrites the same files) and the history is derived
-from the deliveries, so a restart after a stop gives the same table.
+per-batch row counts per (state, release), so no update scans all deliveries.
+Each step is idempotent: a batch is written under its own id (a replay
+overwrites the same files) and the history is derived from the deliveries, so a
+restart after a stop gives the same table.
 """
 
 from __future__ import annotations
@@ -74,10 +75,16 @@ class HistoryStore:
                T.StructField("valid_from", T.DateType()), T.StructField("valid_to", T.DateType()),
                T.StructField(STATE, T.IntegerType()), T.StructField(RELEASE, T.StringType())])
         history = self.spark.read.schema(schema).parquet(self.history_path).select(*HISTORY_COLUMNS)
-        emptied = self.spark.read.schema(f"rows bigint, {STATE} int, {RELEASE} string").parquet(self.sizes_path)
-        return history.join(emptied.where("rows = 0").select(STATE, RELEASE), [STATE, RELEASE], "left_anti").select(
+        return history.join(self.written_releases().where("rows = 0").select(STATE, RELEASE), [STATE, RELEASE], "left_anti").select(
             *HISTORY_COLUMNS)
 
+    def written_releases(self) -> DataFrame:
+        """History rows last written per (state, release): rows, partitioned, change_from."""
+        schema = f"rows bigint, {STATE} int, {RELEASE} string"
+        if not path_exists(self.spark, self.sizes_path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.sizes_path)
+
     # ------------------------------------------------------------------ updating
 
     def add(self, arrived: DataFrame, batch_id: str) -> list[tuple[int, str]]:
