@@ -71,17 +71,15 @@ def test_ingest_rerun_neither_duplicates_nor_moves_marks_back(spark, data_root,
     assert rejected.count() > 0 and rejected.where(F.size("extra_columns") == 0).count() == 0
 
 
-def test_broadcast_only_below_both_bounds(spark):
-    from tidemark.session import broadcast_if_small, release_small_sides
-
-    def hinted(df):
-        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
-
-    side = spark.range(1000).selectExpr("id", "repeat('x', 100) AS s")
-    assert hinted(broadcast_if_small(side))
-    assert not hinted(broadcast_if_small(side, max_rows=999))
-    assert not hinted(broadcast_if_small(side, max_bytes=1000))
-    release_small_sides()
+def test_building_a_report_runs_no_job(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    for job in (ph.compare_releases, ph.change_audit, ph.cell_presence_history, ph.coverage_spells):
+        spark.sparkContext.setJobGroup(job.__name__, "building only")
+        result = job(spark, tables)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(job.__name__)
+        # Reading a file's schema may take a job; the tables themselves are not read.
+        assert len(jobs) <= 2 and "broadcast" not in result._jdf.queryExecution().analyzed().toString().lower()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 def test_upload_plans_push_filters_and_prune_columns(spark, data_root):

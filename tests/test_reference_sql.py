@@ -34,6 +34,9 @@ JOBS = {
     "coverage_change_summary": ph.coverage_change_summary,
     "release_quality_report": ph.release_quality_report,
     "cell_presence_history": ph.cell_presence_history,
+    "coverage_spells": ph.coverage_spells,
+    "national_coverage_trend": ph.national_coverage_trend,
+    "release_diff_export": ph.release_diff_export,
     "historize_stepwise": ph.historize_stepwise,
     "map_attributes": pu.map_attributes,
     "recent_window_filter": pu.recent_window_filter,
@@ -54,6 +57,7 @@ JOBS = {
     "new_rows_per_column": pu.new_rows_per_column,
     "normalize_queue": pu.normalize_queue,
     "fill_defaults": pu.fill_defaults,
+    "mark_removed_projects": pu.mark_removed_projects,
     "queue_duplicates_report": pu.queue_duplicates_report,
     "queue_import_backlog": pu.queue_import_backlog,
     "top_uploading_projects": pu.top_uploading_projects,

@@ -7,16 +7,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.flags import TRACKED_FLAGS, normalized_flag
+from tidemark.functions.flags import TRACKED_FLAGS, normalized_flag, normalized_flags
 from tidemark.operators.history import (
     CHANGED_IN_LATEST_CODE,
     ID,
     RELEASE,
     STATE,
     _payload_fingerprint,
+    validity_columns,
     with_previous_row,
 )
-from tidemark.session import broadcast_if_small
 
 # Nominal entries (log2) of the theta sketches: exact below 2**14 distinct ids,
 # about 0.8% relative standard error above.
@@ -36,7 +36,7 @@ def coverage_change_summary(kept: DataFrame, calendar: DataFrame, flags=TRACKED_
 
     Every (state, release with a previous release, flag) gets a row, zeros included.
     """
-    cal = broadcast_if_small(calendar.select(STATE, RELEASE, "prev_release"))
+    cal = calendar.select(STATE, RELEASE, "prev_release")
     x = with_previous_row(kept, flags).join(cal, [STATE, RELEASE]).where(
         F.col("_seen_release") == F.col("prev_release"))
     aggs = []
@@ -57,6 +57,55 @@ def coverage_change_summary(kept: DataFrame, calendar: DataFrame, flags=TRACKED_
                          F.inline(per_flag))
 
 
+def national_trend(kept: DataFrame, calendar: DataFrame, flags=TRACKED_FLAGS) -> DataFrame:
+    """Coverage over all states at each release label.
+
+    A state counts with its newest release up to the label, also when that is
+    an older one (``carried``). Each release adds its figures and takes away
+    those of the state's previous release, so the running sum over the labels
+    is the total of the releases in force.
+    """
+    figures = ["cells", *[f"{c}_cells" for c in flags]]
+    delivered = calendar.select(STATE, RELEASE).join(
+        coverage_by_state(kept, flags).select(STATE, RELEASE, *figures), [STATE, RELEASE], "left").fillna(0, figures)
+    by_state = Window.partitionBy(STATE).orderBy(RELEASE)
+    steps = {c: F.col(c) - F.coalesce(F.lag(c).over(by_state), F.lit(0)) for c in figures}
+    first = (F.row_number().over(by_state) == 1).cast("long")
+    per_label = delivered.select(RELEASE, first.alias("states"), *[v.alias(c) for c, v in steps.items()]).groupBy(
+        RELEASE).agg(F.count(F.lit(1)).alias("_own"), *[F.sum(c).alias(c) for c in ("states", *figures)])
+    # One row per release label from here on.
+    so_far = Window.orderBy(RELEASE).rowsBetween(Window.unboundedPreceding, 0)
+    total = per_label.select(RELEASE, "_own", *[F.sum(c).over(so_far).alias(c) for c in ("states", *figures)])
+    shares = [F.when(F.col("cells") > 0, F.col(f"{c}_cells") / F.col("cells")).alias(f"{c}_share")
+              for c in ("lte", "nr")]
+    return total.select(RELEASE, F.col("states").cast("int"), (F.col("states") - F.col("_own")).cast("int").alias(
+        "carried"), *figures, *shares)
+
+
+def coverage_spells(kept: DataFrame, calendar: DataFrame, flags=TRACKED_FLAGS) -> DataFrame:
+    """One row per cell and unbroken period of equal coverage.
+
+    A period ends when a flag changes, and when the state has a release without
+    the cell. It is valid from its first release on, until the state's next
+    release after its last one.
+    """
+    cal = calendar.select(STATE, RELEASE, "prev_release", "next_release")
+    x = with_previous_row(kept.join(cal, [STATE, RELEASE]), flags)
+    goes_on = F.col("_seen_release").eqNullSafe(F.col("prev_release")) & F.col("_seen_norm").eqNullSafe(F.col("_norm"))
+    so_far = Window.partitionBy(STATE, ID).orderBy(RELEASE).rowsBetween(Window.unboundedPreceding, 0)
+    x = x.withColumn("_begins", (~goes_on).cast("int")).withColumn("_spell", F.sum("_begins").over(so_far))
+    spells = x.select(STATE, ID, "_spell", RELEASE, "next_release", *normalized_flags(flags)).groupBy(
+        STATE, ID, "_spell").agg(
+        F.min(RELEASE).alias(RELEASE), F.max(RELEASE).alias("last_release"),
+        F.count(F.lit(1)).cast("int").alias("releases"), *[F.min(c).alias(c) for c in flags],
+        # NULL, for the state's latest release, counts as the largest.
+        F.when(F.count("next_release") == F.count(F.lit(1)), F.max("next_release")).alias("next_release"))
+    return spells.select(STATE, ID, RELEASE, "last_release", "releases", *flags,
+                         validity_columns()["valid_from"].alias("valid_from"),
+                         validity_columns("last_release")["valid_to"].alias("valid_to"),
+                         F.col("next_release").isNull().alias("actual"))
+
+
 def _off_value(flags=TRACKED_FLAGS):
     checks = [F.col(c).isNotNull() & ~F.col(c).isin(0.0, 1.0) for c in flags]
     return reduce(lambda a, b: a | b, checks)
@@ -96,7 +145,7 @@ def release_quality_report(cells: DataFrame, flags=TRACKED_FLAGS) -> DataFrame:
 
 def cell_presence_history(history: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each cell's life in its state: first and last release, rows, gaps, changes."""
-    cal = broadcast_if_small(calendar.select(STATE, RELEASE, "release_no", "is_first", "releases"))
+    cal = calendar.select(STATE, RELEASE, "release_no", "is_first", "releases")
     x = history.join(cal, [STATE, RELEASE])
     changed = (F.col("change_to") == CHANGED_IN_LATEST_CODE) | (
         (F.col("change_to") == F.col(RELEASE)) & ~F.col("is_first"))

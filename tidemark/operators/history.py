@@ -14,8 +14,8 @@ previous one gives each row a code in ``change_to``:
 ``actual`` marks the state's latest release, and ``valid_from``/``valid_to``
 give each release its validity period. All steps are plain DataFrame
 transformations; rows are shuffled on ``(partitioned, id)``, never on the
-state alone, and the per-state release calendar is a small side that is
-broadcast only after its size is checked.
+state alone. The per-state release calendar is joined plainly: adaptive execution
+broadcasts it once its measured size allows.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.flags import TRACKED_FLAGS, normalized_flag
 from tidemark.functions.releases import day_before, first_day, open_end_date
-from tidemark.session import broadcast_if_small
 
 STATE = "partitioned"
 RELEASE = "change_from"
@@ -158,15 +157,14 @@ def quarantined_cells(cells: DataFrame, conflicts: DataFrame) -> DataFrame:
 
     Conflicting keys are normally few. Only the (state, release) pairs that
     have any are read again (a bounded list, so partition filters and row-group
-    statistics can skip the rest), and the keys are broadcast after a size
-    check, so the rows are filtered where they are read instead of shuffled.
+    statistics can skip the rest).
     """
     null_ids = cells.where(F.col(ID).isNull()).withColumn("reason", F.lit("null id"))
     pairs = [(r[STATE], r[RELEASE]) for r in conflicts.select(STATE, RELEASE).distinct().collect()]
     if not pairs:
         return null_ids
     scoped = cells.where(pairs_filter(pairs))
-    repeated = scoped.join(broadcast_if_small(conflicts), [STATE, RELEASE, ID], "left_semi").withColumn(
+    repeated = scoped.join(conflicts, [STATE, RELEASE, ID], "left_semi").withColumn(
         "reason", F.lit("conflicting rows")
     )
     return null_ids.unionByName(repeated)
@@ -213,8 +211,7 @@ def code_releases(kept: DataFrame, calendar: DataFrame, flags=TRACKED_FLAGS,
     besides the latest release, unchanged rows of later-than-first releases
     stay current.
     """
-    cal = broadcast_if_small(calendar.select(STATE, RELEASE, "prev_release", "next_release", "is_first",
-                                             "is_latest"))
+    cal = calendar.select(STATE, RELEASE, "prev_release", "next_release", "is_first", "is_latest")
     coded = with_previous_row(kept, flags).join(cal, [STATE, RELEASE])
     code = change_code(F.col("prev_release"), F.col("is_latest"))
     coded = coded.withColumn("change_to", code)
@@ -248,7 +245,7 @@ def historize_with_shared_calendar(cells: DataFrame, probe: int, flags=TRACKED_F
     inside and outside the calendar form separate sequences of the window.
     """
     kept, _ = keep_distinct_cells(cells, flags)
-    cal = broadcast_if_small(shared_calendar(release_calendar(cells), probe))
+    cal = shared_calendar(release_calendar(cells), probe)
     x = kept.join(cal, RELEASE, "left").withColumn("_in", F.col("is_latest").isNotNull())
     x = with_previous_row(x, flags, within=("_in",))
     inside = F.col("_in")
@@ -264,7 +261,7 @@ def historize_with_shared_calendar(cells: DataFrame, probe: int, flags=TRACKED_F
 
 def compare_releases(kept: DataFrame, calendar: DataFrame, flags=TRACKED_FLAGS) -> DataFrame:
     """Ids present in a release and the state's previous one whose flags differ."""
-    cal = broadcast_if_small(calendar.select(STATE, RELEASE, "prev_release"))
+    cal = calendar.select(STATE, RELEASE, "prev_release")
     x = with_previous_row(kept, flags).join(cal, [STATE, RELEASE])
     x = x.where((F.col("_seen_release") == F.col("prev_release")) & (F.col("_norm") != F.col("_seen_norm")))
     cols = [STATE, ID, F.col("prev_release"), F.col(RELEASE).alias("release")]
@@ -283,7 +280,7 @@ def one_sided_keys(cells: DataFrame, calendar: DataFrame) -> DataFrame:
     present = cells.where(F.col(ID).isNotNull()).select(STATE, RELEASE, ID).distinct()
     w = Window.partitionBy(STATE, ID).orderBy(RELEASE)
     x = present.withColumn("_before", F.lag(RELEASE).over(w)).withColumn("_after", F.lead(RELEASE).over(w))
-    cal = broadcast_if_small(calendar.select(STATE, RELEASE, "prev_release", "next_release"))
+    cal = calendar.select(STATE, RELEASE, "prev_release", "next_release")
     x = x.join(cal, [STATE, RELEASE])
     added = x.where(F.col("prev_release").isNotNull() & ~F.col("_before").eqNullSafe(F.col("prev_release")))
     removed = x.where(F.col("next_release").isNotNull() & ~F.col("_after").eqNullSafe(F.col("next_release")))
@@ -293,6 +290,37 @@ def one_sided_keys(cells: DataFrame, calendar: DataFrame) -> DataFrame:
                        F.lit("removed").alias("side")))
 
 
+def release_differences(kept: DataFrame, calendar: DataFrame, flags=TRACKED_FLAGS) -> DataFrame:
+    """Cells added, removed or changed by each release against the state's previous one.
+
+    ``kept`` also has the geometry, ``geom``. A cell that stays without a
+    geometry of its own takes that of the previous release. Applying the rows
+    of a release to the previous one's cells and flags gives those of the release.
+    """
+    cal = calendar.select(STATE, RELEASE, "prev_release", "next_release")
+    w = Window.partitionBy(STATE, ID).orderBy(RELEASE)
+    x = kept.join(cal, [STATE, RELEASE]).withColumn("_norm", _norm_struct(flags)).withColumns({
+        "_seen": F.lag(F.struct(RELEASE, "_norm", "geom")).over(w), "_after": F.lead(RELEASE).over(w)})
+    follows = F.col(f"_seen.{RELEASE}").eqNullSafe(F.col("prev_release"))
+    none = F.lit(None)
+
+    def entry(release, prev, change, geom, old, new):
+        return F.struct(release.alias("release"), prev.alias("prev_release"), F.lit(change).alias("change"),
+                        geom.alias("geom"), old.alias("old"), new.alias("new"))
+
+    norm, missing = F.col("_norm"), none.cast(x.schema["_norm"].dataType)
+    release, prev, later = F.col(RELEASE), F.col("prev_release"), F.col("next_release")
+    entries = F.array(
+        F.when(prev.isNotNull() & ~follows, entry(release, prev, "added", F.col("geom"), missing, norm)),
+        F.when(prev.isNotNull() & follows & (norm != F.col("_seen._norm")),
+               entry(release, prev, "changed", F.coalesce("geom", "_seen.geom"), F.col("_seen._norm"), norm)),
+        F.when(later.isNotNull() & ~F.col("_after").eqNullSafe(later),
+               entry(later, release, "removed", F.col("geom"), norm, missing)))
+    rows = x.select(STATE, ID, F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
+    return rows.select(STATE, "e.release", "e.prev_release", ID, "e.change", "e.geom",
+                       *[F.col(f"e.{side}.{c}").alias(f"{side}_{c}") for c in flags for side in ("old", "new")])
+
+
 def _states_with(calendar: DataFrame, release: str) -> DataFrame:
     return calendar.where(F.col(RELEASE) == release).select(STATE).distinct()
 
@@ -311,7 +339,7 @@ def mark_changed(kept: DataFrame, calendar: DataFrame, older: str, newer: str, f
 
 def mark_new_ids(kept: DataFrame, calendar: DataFrame, older: str, newer: str) -> DataFrame:
     """Newer-release ids absent from the older release, in states having both."""
-    states = broadcast_if_small(_states_with(calendar, older))
+    states = _states_with(calendar, older)
     new = kept.where(F.col(RELEASE) == newer).select(STATE, ID).join(states, STATE, "left_semi")
     old = kept.where(F.col(RELEASE) == older).select(STATE, ID)
     return new.join(old, [STATE, ID], "left_anti").select(
@@ -325,7 +353,7 @@ def retire_release(history: DataFrame, release: str, states_with_later: DataFram
     Only rows of ``release`` in states listed in ``states_with_later`` change;
     other rows pass through.
     """
-    later = broadcast_if_small(states_with_later.select(STATE).distinct().withColumn("_later", F.lit(True)))
+    later = states_with_later.select(STATE).distinct().withColumn("_later", F.lit(True))
     x = history.join(later, STATE, "left")
     hit = (F.col(RELEASE) == release) & F.col("_later").isNotNull()
     return x.withColumns({
@@ -348,7 +376,7 @@ def promote_current(kept: DataFrame, calendar: DataFrame, flags=TRACKED_FLAGS) -
 
     Only the rows of the last two releases of each state are read.
     """
-    needed = broadcast_if_small(last_two_releases(calendar))
+    needed = last_two_releases(calendar)
     rows = kept.join(needed, [STATE, RELEASE], "left_semi")
     coded = code_releases(rows, calendar, flags).where("actual")
     return coded.select(STATE, ID, RELEASE, "change_to", "actual")
@@ -369,7 +397,7 @@ def change_status(calendar_first: Column | None = None) -> Column:
 
 def change_audit(history: DataFrame, calendar: DataFrame) -> DataFrame:
     """Rows per state, release and status of a coded history."""
-    cal = broadcast_if_small(calendar.select(STATE, RELEASE, "prev_release", "is_first"))
+    cal = calendar.select(STATE, RELEASE, "prev_release", "is_first")
     x = history.join(cal, [STATE, RELEASE]).withColumn("status", change_status())
     return x.groupBy(STATE, RELEASE, "status").agg(F.count(F.lit(1)).alias("rows"))
 

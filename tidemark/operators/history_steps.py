@@ -30,7 +30,6 @@ from tidemark.operators.history import (
     release_calendar,
     validity_columns,
 )
-from tidemark.session import broadcast_if_small
 
 _SLICE_COLS = [STATE, RELEASE, ID, *TRACKED_FLAGS, "_norm", "change_to", "actual", "prev_release",
                "next_release", "release_no"]
@@ -54,7 +53,7 @@ def historize_stepwise(spark: SparkSession, cells: DataFrame, work_root: str) ->
     """
     kept, _ = keep_distinct_cells(cells)
     calendar = release_calendar(cells).cache()
-    cal = broadcast_if_small(calendar.select(STATE, RELEASE, "prev_release", "next_release", "release_no"))
+    cal = calendar.select(STATE, RELEASE, "prev_release", "next_release", "release_no")
     loaded = kept.join(cal, [STATE, RELEASE]).withColumns({
         "_norm": _norm_struct(),
         "change_to": F.lit(None).cast("string"),

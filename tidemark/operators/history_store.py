@@ -34,8 +34,8 @@ from tidemark.operators.history import (
     code_releases,
     keep_distinct_cells,
     pairs_filter,
+    quarantined_cells,
 )
-from tidemark.session import release_small_sides
 from tidemark.sources.tables import path_exists, write_partitioned
 
 BATCH = "batch"
@@ -51,16 +51,30 @@ class HistoryStore:
         self.history_path = f"{self.root}/history"
         self.counts_path = f"{self.root}/release_counts"
         self.sizes_path = f"{self.root}/history_sizes"
+        self.withdrawn_path = f"{self.root}/withdrawn"
         self.cell_schema = cell_schema
 
     # ------------------------------------------------------------------ reading
 
     def deliveries(self) -> DataFrame:
-        """All delivered rows (arrival batch column dropped)."""
+        """All delivered rows but withdrawn ones (arrival batch column dropped)."""
         if not path_exists(self.spark, self.deliveries_path):
             return self.spark.createDataFrame([], self.cell_schema)
         df = self.spark.read.schema(self._delivery_schema()).parquet(self.deliveries_path)
-        return df.select(*self.cell_schema.fieldNames())
+        return self._in_force(df).select(*self.cell_schema.fieldNames())
+
+    def _in_force(self, df: DataFrame) -> DataFrame:
+        """Rows of ``df`` whose state, release and arrival batch were not withdrawn."""
+        if not path_exists(self.spark, self.withdrawn_path):
+            return df
+        schema = f"at timestamp, {STATE} int, {RELEASE} string, {BATCH} string"
+        withdrawn = self.spark.read.schema(schema).parquet(self.withdrawn_path)
+        return df.join(withdrawn, [STATE, RELEASE, BATCH], "left_anti")
+
+    def quarantine(self) -> DataFrame:
+        """Delivered rows that the history leaves out, with the reason."""
+        cells = self.deliveries()
+        return quarantined_cells(cells, keep_distinct_cells(cells)[1])
 
     def history(self) -> DataFrame:
         """The coded history, without releases that have lost all their rows.
@@ -104,6 +118,24 @@ class HistoryStore:
             return []
         return self.refresh(touched)
 
+    def withdraw(self, releases: list[tuple[int, str]]) -> list[tuple[int, str]]:
+        """Take back all rows delivered so far for these (state, release) pairs.
+
+        The release leaves the state's calendar until it is delivered again. The
+        delivered files stay; what counts is a list of withdrawn arrivals, so
+        that repeating a withdrawal, or finishing one after a stop, changes
+        nothing. Returns the pairs whose history was rewritten.
+        """
+        taken = self.spark.createDataFrame(releases, f"{STATE} int, {RELEASE} string")
+        around = calendar_from_pairs(self.release_counts().select(STATE, RELEASE).unionByName(taken).distinct())
+        touched = set(releases)
+        for r in around.where(pairs_filter(releases)).collect():
+            touched |= {(r[STATE], near) for near in (r["prev_release"], r["next_release"]) if near is not None}
+        arrivals = self._all_counts().where(pairs_filter(releases)).select(
+            F.current_timestamp().alias("at"), STATE, RELEASE, BATCH)
+        write_partitioned(arrivals, self.withdrawn_path, [STATE, RELEASE, BATCH], mode="overwrite", dynamic=True)
+        return self.refresh(sorted(touched))
+
     def _delivery_schema(self) -> T.StructType:
         fields = [f for f in self.cell_schema.fields if f.name not in (STATE, RELEASE)]
         return T.StructType(fields + [T.StructField(STATE, T.IntegerType()),
@@ -111,10 +143,12 @@ class HistoryStore:
                                       T.StructField(BATCH, T.StringType())])
 
     def release_counts(self) -> DataFrame:
-        """Delivered rows per (state, release), from the per-batch counts."""
-        counts = self.spark.read.schema(f"{STATE} int, {RELEASE} string, rows bigint, {BATCH} string").parquet(
-            self.counts_path)
-        return counts.groupBy(STATE, RELEASE).agg(F.sum("rows").alias("rows"))
+        """Delivered rows in force per (state, release), from the per-batch counts."""
+        return self._in_force(self._all_counts()).groupBy(STATE, RELEASE).agg(F.sum("rows").alias("rows"))
+
+    def _all_counts(self) -> DataFrame:
+        schema = f"{STATE} int, {RELEASE} string, rows bigint, {BATCH} string"
+        return self.spark.read.schema(schema).parquet(self.counts_path)
 
     def refresh(self, touched: list[tuple[int, str]]) -> list[tuple[int, str]]:
         """Recompute the history of touched releases and their neighbours."""
@@ -140,5 +174,4 @@ class HistoryStore:
                                              f"rows bigint, {STATE} int, {RELEASE} string")
         write_partitioned(written, self.sizes_path, [STATE, RELEASE], mode="overwrite", dynamic=True)
         calendar.unpersist()
-        release_small_sides()
         return sorted(affected)

@@ -20,10 +20,9 @@ def with_sequential_ids(df: DataFrame, start: int, name: str = "gid") -> DataFra
     )
     offsets, running = [], start
     for part, n in counts:
-        offsets += [F.lit(part), F.lit(running).cast("long")]
+        offsets.append((part, running))
         running += n
-    if not offsets:
-        return df.withColumn(name, F.lit(None).cast("long"))
-    offset_of = F.create_map(*offsets)
+    first = df.sparkSession.createDataFrame(offsets, "_pid int, _first long")
     position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    return df.withColumn(name, F.element_at(offset_of, pid) + position)
+    placed = df.select("*", pid.alias("_pid"), position.alias("_position")).join(first, "_pid")
+    return placed.select(*df.columns, (F.col("_first") + F.col("_position")).alias(name))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.links import file_name, release_label
-from tidemark.session import broadcast_if_small
 
 # Decision modes: compare release labels, or the substring test against the
 # last loaded release.
@@ -51,7 +50,7 @@ def match_links_to_states(links: DataFrame, marks: DataFrame) -> DataFrame:
     cands = cands.select("url", "position", "href", "data_format",
                          F.explode(_name_candidates(F.col("href"), F.col("data_format"), int(bounds["n"])))
                          .alias("bundesland"))
-    return cands.join(broadcast_if_small(states), ["bundesland", "data_format"]).select(
+    return cands.join(states, ["bundesland", "data_format"]).select(
         "url", "position", "href", "kennung", "bundesland", "last_upload")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.uploads import (
+    UNKNOWN_UPLOADED,
     fill_default_call,
     fill_default_lyrcount,
     fill_default_uploaded,
@@ -68,6 +69,22 @@ def new_rows_per_column(source: DataFrame, queue: DataFrame, keys=QUEUE_KEYS) ->
     return out.select(*source.columns)
 
 
+def mark_removed(queue: DataFrame, existing: DataFrame) -> DataFrame:
+    """The queue with ``removed``: true if no upload has the row's project version any more.
+
+    ``existing`` has (fod_id, vs) of all uploads. Versions compare as exact text,
+    NULL equal to NULL; a row without a project id is not removed. Removed rows
+    get the upload time of unknown uploads.
+    """
+    known = existing.where(F.col("fod_id").isNotNull()).select(
+        F.col("fod_id").alias("_fod_id"), F.col("vs").alias("_vs"), F.lit(True).alias("_known")).distinct()
+    x = queue.join(known, (F.col("fod_id") == F.col("_fod_id")) & F.col("vs").eqNullSafe(F.col("_vs")), "left")
+    removed = F.col("fod_id").isNotNull() & F.col("_known").isNull()
+    return x.withColumn("removed", removed).withColumn(
+        "uploaded", F.when(F.col("removed"), F.lit(UNKNOWN_UPLOADED)).otherwise(F.col("uploaded"))).select(
+        *queue.columns, "removed")
+
+
 def one_row_per_key(rows: DataFrame, keys=QUEUE_KEYS) -> DataFrame:
     """Keep one row per key, the same one on every run.
 

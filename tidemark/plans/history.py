@@ -16,7 +16,7 @@ from tidemark.functions.flags import TRACKED_FLAGS, normalized_flags
 from tidemark.functions.releases import day_before, first_day, open_end_date
 from tidemark.operators import history as hist
 from tidemark.operators import coverage
-from tidemark.session import read_table, release_small_sides, work_path
+from tidemark.session import read_table, work_path
 from tidemark.sources.tables import (
     append_catalog_record,
     catalog_record,
@@ -184,7 +184,6 @@ def run_historize(spark: SparkSession, cells: DataFrame, out_root: str, job: str
     append_catalog_record(catalog_record(stats, HISTORY_TABLE), f"{out_root}/metadata")
     register_table(spark, HISTORY_TABLE, history_path, table_comment(job, source))
     calendar.unpersist()
-    release_small_sides()
     return read_history(spark, history_path)
 
 
@@ -258,6 +257,34 @@ def cell_presence_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage.cell_presence_history(hist.historize_cells(cells, calendar=calendar), calendar)
 
 
+def national_coverage_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coverage of all states together at each release label, late states with their older release."""
+    cells = _cells(spark, tables_dir)
+    kept, _ = hist.keep_distinct_cells(cells)
+    return coverage.national_trend(kept, hist.release_calendar(cells))
+
+
+def coverage_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Since when each cell has had its coverage: one row per unbroken period of equal flags."""
+    cells = _cells(spark, tables_dir)
+    kept, _ = hist.keep_distinct_cells(cells)
+    return coverage.coverage_spells(kept, hist.release_calendar(cells))
+
+
+def release_diff_export(spark: SparkSession, tables_dir: str, deliveries: str | None = None) -> DataFrame:
+    """Cells that each release adds, removes or changes, with geometry, for map layers.
+
+    Writes one delivery per state and release below ``deliveries``; a rerun
+    replaces them all, so a delivery that is no longer needed goes too.
+    """
+    cells = _cells(spark, tables_dir)
+    kept, _ = hist.keep_distinct_cells(cells, (*TRACKED_FLAGS, "geom"))
+    changes = hist.release_differences(kept, hist.release_calendar(cells))
+    deliveries = deliveries or work_path(spark, "release_differences")
+    write_partitioned(changes, deliveries, [hist.STATE, "release"])
+    return spark.read.schema(changes.schema).parquet(deliveries).select(*changes.columns)
+
+
 def approx_distinct_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct cells per state and release (theta sketches)."""
     return coverage.approx_distinct_cells(_cells(spark, tables_dir))

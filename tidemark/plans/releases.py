@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tidemark.functions.flags import TRACKED_FLAGS
 from tidemark.functions.links import dataset_name, file_name
 from tidemark.operators import links as lk
-from tidemark.session import broadcast_if_small, read_table, release_small_sides, work_path
+from tidemark.session import read_table, work_path
 from tidemark.sources import archives as ar
 from tidemark.sources import html
 from tidemark.sources.tables import (
@@ -154,7 +154,7 @@ def load_plan(pages: DataFrame, archives: DataFrame, marks: DataFrame) -> dict[s
             "extra_columns", F.array().cast("array<string>")))
     rows = ar.typed_rows(data, headers.join(rejected, "path", "left_anti"))
     owners = named.select("path", "file_name").join(to_load, "file_name").select("path", "kennung", "release")
-    loaded = rows.join(broadcast_if_small(owners), "path").select(
+    loaded = rows.join(owners, "path").select(
         F.col("kennung").alias("partitioned"), F.col("release").alias("change_from"), "id", *TRACKED_FLAGS,
         F.lit(True).alias("actual"), F.lit(None).cast("string").alias("change_to"))
     return {"links": links, "unmatched": lk.unmatched_links(links, marks), "pending": pending,
@@ -196,7 +196,6 @@ def ingest_releases_job(spark: SparkSession, pages: DataFrame, archives: DataFra
     spark.createDataFrame(moved.collect(), moved.schema).coalesce(1).write.mode("overwrite").parquet(marks_path)
     if loaded.isEmpty():
         plan["lines"].unpersist()
-        release_small_sides()
         return {"deliveries": deliveries_path, "marks": marks_path, "loaded": staged}
     stats = loaded.agg(F.count(F.lit(1)).alias("row_count"), F.min("change_from").alias("first_release"),
                        F.max("change_from").alias("last_release"),
@@ -204,7 +203,6 @@ def ingest_releases_job(spark: SparkSession, pages: DataFrame, archives: DataFra
     append_catalog_record(catalog_record(stats, DELIVERIES_TABLE, dt.date.today()), f"{work_root}/metadata")
     register_table(spark, DELIVERIES_TABLE, deliveries_path, table_comment(job, source))
     plan["lines"].unpersist()
-    release_small_sides()
     return {"deliveries": deliveries_path, "marks": marks_path, "loaded": staged}
 
 

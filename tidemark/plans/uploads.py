@@ -225,6 +225,21 @@ def fill_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.fill_defaults(_queue(spark, tables_dir))
 
 
+def mark_removed_projects(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Mark queue rows whose project version no feed has any more.
+
+    Writes the queue with all its columns to ``out_path`` and returns each
+    row's key, upload time and mark.
+    """
+    layered = _all_layer_uploads(spark, tables_dir).select(
+        parse_int_key(up.bag(up.FOD_ID_KEY)).alias("fod_id"), up.bag(up.VERSION_KEY).alias("vs"))
+    existing = layered.unionByName(_addresses(spark, tables_dir).select("fod_id", F.col("np_version").alias("vs")))
+    marked = q.mark_removed(_queue(spark, tables_dir), existing)
+    out_path = out_path or work_path(spark, "marked_queue")
+    marked.write.mode("overwrite").parquet(out_path)
+    return spark.read.schema(marked.schema).parquet(out_path).select("gid", "fod_id", "vs", "uploaded", "removed")
+
+
 def queue_duplicates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Queue keys held by two or more rows."""
     return q.duplicate_keys(_queue(spark, tables_dir))

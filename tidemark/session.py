@@ -1,4 +1,4 @@
-"""Session helpers: a configured SparkSession, shared work folders, size checks."""
+"""Session helpers: a configured SparkSession and shared work folders."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest side that is broadcast to every executor: rows, and bytes as cached.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
@@ -77,39 +72,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one input table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-_CACHED_SIDES: list[DataFrame] = []
-
-
-def _cached_bytes(df: DataFrame) -> int | None:
-    """Size of a materialised cached DataFrame as the cache measured it."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                       max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast only after measuring that it is small.
-
-    The side is cached and counted once, so its input is read once; both its
-    row count and its cached size must be within the bounds. Above them the
-    side is left to the planner, which shuffles both inputs instead. Jobs call
-    ``release_small_sides`` when they are done.
-    """
-    df = df.cache()
-    _CACHED_SIDES.append(df)
-    if df.count() > max_rows:
-        return df
-    size = _cached_bytes(df)
-    if size is None or size > max_bytes:
-        return df
-    return F.broadcast(df)
-
-
-def release_small_sides() -> None:
-    """Drop the cached sides of finished jobs (a later use recomputes them)."""
-    while _CACHED_SIDES:
-        _CACHED_SIDES.pop().unpersist()

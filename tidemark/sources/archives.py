@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.flags import TRACKED_FLAGS
-from tidemark.session import broadcast_if_small
 
 # The functions below run in executors' Python workers; shipping them by value
 # means the workers need no installed copy of this package.
@@ -145,7 +144,7 @@ def typed_rows(data: DataFrame, headers: DataFrame, types: dict[str, str] = RELE
     ``malformed_numbers``); text keeps a quoted empty string.
     Header columns not in ``types`` are not returned.
     """
-    x = data.join(broadcast_if_small(headers), ["path", "member"])
+    x = data.join(headers, ["path", "member"])
     cols = []
     for name, typ in types.items():
         raw = F.element_at(F.col("fields"), F.array_position(F.col("header"), name).cast("int"))

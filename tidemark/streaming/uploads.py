@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import uploads as up
-from tidemark.session import release_small_sides
 from tidemark.sources.tables import path_exists, write_partitioned
 
 BATCH = "batch"
@@ -123,7 +122,6 @@ def start_upload_streams(spark: SparkSession, folders: dict[str, str], schemas:
         keys = state.add_batch(batch, f"{batch_id:08d}")
         if on_batch is not None:
             on_batch(keys, f"{batch_id:08d}")
-        release_small_sides()
 
     return (rows.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint_dir)
             .trigger(availableNow=True).start())
