@@ -246,3 +246,20 @@ def test_empty_documents(spark, tmp_path):
                   queries.document_secrets, queries.packed_sequences, queries.encoded_documents,
                   queries.document_licenses):
         assert query(spark, folder).count() == 0
+
+
+def test_rows_without_or_with_repeated_ids(spark):
+    notice = "Licensed under CC BY 4.0"
+    docs = spark.createDataFrame([(None, notice), (None, "a b"), (1, notice), (2, "a b"), (2, "a b")],
+                                 "doc_id long, text string")
+    found = license_scan.scan_licenses(docs).select("doc_id", "labels").collect()
+    assert sorted((r.doc_id or 0, r.labels) for r in found) == [
+        (0, ["cc-by"]), (0, ["cc-by"]), (1, ["cc-by"]), (2, []), (2, [])]
+    packed = packing.pack_documents(docs, tokens.tokenizer_file("byte_bpe_50k.json")).collect()
+    assert sorted(r.doc_id or 0 for r in packed) == [0, 0, 1, 2, 2]
+    places = sorted((r.offset, r.length) for r in packed)
+    assert [offset for offset, _ in places] == [sum(n for _, n in places[:i]) for i in range(5)]
+    assert all(len(r.ids) == 4 * r.length for r in packed)
+    vectors = spark.createDataFrame([(None, [9.0]), (1, [2.0]), (2, [3.0])], "id long, vector array<double>")
+    for search in (exact_search.top_products, hash_forest.nearest):
+        assert {(r.query_id, r.vec_id, r.score) for r in search(vectors, vectors).collect()} == {(1, 2, 6), (2, 1, 6)}

@@ -95,14 +95,13 @@ def rolling_grams(docs: DataFrame) -> DataFrame:
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = byte_values(fold_case=True)
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
             for begin, end, texts in text_chunks(batch.column(1), GAPS):
                 places = np.maximum(np.diff(texts.first) - GRAM + 1, 0)
                 owner = np.repeat(np.arange(end - begin), places)
                 at = np.arange(len(owner)) - np.repeat(np.cumsum(places) - places, places)
                 runs = run_hashes(texts.word_hashes(values), GRAM)
                 if len(at):
-                    yield pa.record_batch({"id": ids[begin:end][owner], "at": at.astype(np.int32),
+                    yield pa.record_batch({"id": batch.column(0).take(pa.array(owner + begin)), "at": at.astype(np.int32),
                                            "gram": runs[texts.first[owner] + at].view(np.int64)})
 
     return docs.select("id", "text").mapInArrow(grams, "id long, at int, gram long")
@@ -147,7 +146,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``labels`` (sorted lists), ``notices`` and ``score``: 1 if a phrase names a
     licence, else the largest share found of a template, else 0. ``least`` is
     the share that a notice needs. A null text counts as empty. Rows that repeat
-    an id share their notices.
+    an id, or have none, share their notices.
     """
     bound_batches(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -156,7 +155,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.collect_list(F.struct("start", "end", "label", "share")).alias("notices"))
     named = named_licenses(docs, PHRASES if phrases is None else phrases)
     none = F.array().cast("array<string>")
-    return named.join(found, "id", "left").select(
+    return named.join(found.withColumnRenamed("id", "of"), F.col("id").eqNullSafe(F.col("of")), "left").select(
         F.col("id").alias(id_col), "n_words", "n_named", "first_word", "last_word", "named",
         F.array_sort(F.array_union("named", F.coalesce("labels", none))).alias("labels"), "notices",
         F.when(F.col("n_named") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))

@@ -161,8 +161,12 @@ def place_pieces(pieces: DataFrame, *order: str, capacity: int = 2048) -> DataFr
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, *, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """Tokenize ``docs`` (doc_id, text) and place the pieces; keeps their token ids."""
+    """Tokenize ``docs`` (doc_id, text) and place the pieces; keeps their token ids.
+
+    Every row is a document of its own, also if its id is null or repeated.
+    """
     tables = WorkTables(docs.sparkSession, "packing")
-    pieces = tables.save(token_pieces(docs, tokenizer, capacity=capacity, end_id=end_id))
-    placed = place_pieces(pieces.drop("ids"), "doc_id", "piece", "start", capacity=capacity)
-    return placed.join(pieces.select("doc_id", "piece", "ids"), ["doc_id", "piece"])
+    pieces = token_pieces(docs, tokenizer, capacity=capacity, end_id=end_id)
+    pieces = tables.save(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    placed = place_pieces(pieces.drop("ids"), "_row", capacity=capacity)
+    return placed.join(pieces.select("_row", "ids"), "_row").drop("_row")

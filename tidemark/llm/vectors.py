@@ -68,8 +68,9 @@ def search_tiles(queries: DataFrame, candidates: DataFrame, k: int, search: Sear
     Both sides have columns id and vector. Every block of queries meets every
     shard of candidates as one tile, in which ``search`` returns the best rows.
     The lists of a query are merged in a tree, never more than ``MERGE_WIDTH``
-    at once.
+    at once. Rows without an id take no part.
     """
+    queries, candidates = queries.where("id is not null"), candidates.where("id is not null")
     tables = WorkTables(queries.sparkSession, "tiles")
     shards, count = blocks(candidates, SHARD_ROWS, tables)
     asked, _ = blocks(queries, QUERY_ROWS, tables)
