@@ -22,9 +22,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near copies.
+
+    Every row is a document of its own, also if its id is null or repeated: a
+    written row number decides between equal ids, and rows without an id come last.
+    """
+    rows = WorkTables(spark, "numbered").save(docs.withColumn("_row", F.monotonically_increasing_id()))
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")
+    groups = simhash.near_duplicates(rows.withColumn("_place", place), "_place", shingle=4, distance=4)
+    kept = groups.where("_place = component_id").select("_place._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -240,6 +240,15 @@ def test_pipeline(spark, texts, tmp_path):
     assert {texts.index(None), texts.index("")}.isdisjoint(kept) and texts.index("The Tea") in kept
 
 
+def test_near_copies_among_rows_without_or_with_repeated_ids(spark):
+    draw = random.Random(8)
+    a, b, c, d = (" ".join(draw.choices(WORDS, k=60)) for _ in range(4))
+    rows = [(None, a), (None, b), (1, b), (1, b), (2, c), (2, d), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted([(0, a), (1, b), (2, c), (2, d)])
+
+
 def test_empty_documents(spark, tmp_path):
     folder = write(table(spark, []), tmp_path, "documents")
     for query in (queries.document_languages, queries.near_duplicate_groups, queries.texts_without_repeats,
