@@ -209,6 +209,17 @@ def test_secrets_and_redaction(spark):
         ("", "")]
 
 
+def test_copies_of_a_string_do_not_move_the_limits(spark):
+    # All strings here are made up for the test; they stand for keys and for prose without spaces.
+    draw, letters = random.Random(6), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    keys = ["7" + "".join(draw.choices(letters + "0123456789+/", k=39)) for _ in range(40)]
+    prose = ["".join(draw.choices(letters, k=70)) for _ in range(20)]
+    made = [*keys, "".join(draw.choices(letters, k=40)), *prose, "7" + "".join(draw.choices(letters + "0123456789", k=69))]
+    once = secret_scan.score_limits(table(spark, made), 0.05)
+    copied = secret_scan.score_limits(table(spark, [*made, *[made[40]] * 500, *[made[-1]] * 500]), 0.05)
+    assert once and copied == once
+
+
 def test_licenses(spark):
     made = ["Released under the MIT  License.", "x " * 30 + license_scan.TEMPLATES[3][1] + " y", "no license", None,
             "mit license, Apache-License; general public license mit license", "Licensed under CC BY 4.0. " * 30]

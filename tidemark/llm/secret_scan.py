@@ -125,13 +125,13 @@ def randomness(string: Column, code: Column) -> Column:
 
 
 def scored_strings(text: Column) -> Column:
-    """Long strings of a text with span, encoding, length class and score step."""
+    """Long strings of a text with span, hash, encoding, length class and score step."""
     spans = matches(text, RANDOM, 0, 20, "random", len(KNOWN))
 
     def rate(span: Column) -> Column:
         def score(string: Column) -> Column:
             return bind(encoding(string), lambda code: F.struct(
-                span.alias("span"), code.alias("code"),
+                span.alias("span"), F.xxhash64(string).alias("hash"), code.alias("code"),
                 F.floor(2 * F.log2(F.length(string))).cast("int").alias("size"),
                 F.floor(SCORE_STEPS * F.sqrt(randomness(string, code))).cast("int").alias("step"),
                 (~string.rlike("[0-9]")).alias("prose")))
@@ -145,12 +145,13 @@ def score_limits(texts: DataFrame, share: float) -> dict[tuple[int, int], int]:
     """Least score step per encoding and length class at which discoveries count.
 
     Above it, strings without a digit (taken for prose) are at most ``share`` of
-    those with digits. Counts cover all texts; their number is bounded by the
-    classes and steps.
+    those with digits. Counts cover all texts, each distinct string once, however
+    many copies it has; their number is bounded by the classes and steps.
     """
-    strings = texts.select(F.explode(scored_strings(F.col("text"))).alias("s"))
-    counts = strings.groupBy("s.code", "s.size", "s.step").agg(
-        F.count_if("s.prose").alias("prose"), F.count_if(~F.col("s.prose")).alias("found")).collect()
+    strings = texts.select(F.explode(scored_strings(F.col("text"))).alias("s")).select(
+        "s.hash", "s.code", "s.size", "s.step", "s.prose").distinct()
+    counts = strings.groupBy("code", "size", "step").agg(
+        F.count_if("prose").alias("prose"), F.count_if(~F.col("prose")).alias("found")).collect()
     limits = {}
     for code, size in {(row.code, row.size) for row in counts}:
         prose = found = 0
