@@ -244,6 +244,15 @@ def test_distrust_spreads_against_links(spark):
         5: ("", "", None, "allow"), 6: ("", "", None, "allow")}
 
 
+def test_distrust_follows_a_chain_in_a_large_table(spark):
+    chain = [(i, f"http://h{i}.test/", f'<a href="http://h{i - 1}.test/">x</a>') for i in range(1, 4)]
+    others = [(i, "http://alone.test/spam/", None) for i in range(100, 1100)]
+    pages = spark.createDataFrame([(0, "http://h0.test/spam/", None), *chain, *others],
+                                  "page_id long, url string, html string")
+    got = host_trust.judge_pages(pages, [("test", "/spam/", "block")])
+    assert {r.verdict for r in got.collect()} == {"block"}
+
+
 def test_pipeline(spark, texts, tmp_path):
     langs = {i: "aa" for i in range(len(texts))}
     got = corpus_pipeline.run(spark, write(table(spark, texts, langs), tmp_path, "documents"))

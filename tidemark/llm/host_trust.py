@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.tables import WorkTables
 
 LINK = r"""(?i)href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
+LEAST_SCORE = 1e-300  # of a host that was reached, however long the way
 
 
 def lower_ascii(text: Column) -> Column:
@@ -28,41 +29,38 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)\A.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def spread(seeds: DataFrame, links: DataFrame, tables: WorkTables, *, damping: float, tolerance: float,
-           most_rounds: int) -> DataFrame:
+def spread(seeds: DataFrame, links: DataFrame, tables: WorkTables, *, damping: float, tolerance: float) -> DataFrame:
     """Personalised PageRank of both kinds at once: kind, host, score.
 
     ``seeds`` has (kind, host, seed), each kind adding up to 1, and ``links``
     (kind, source, target, weight), each source's weights adding up to 1. Every
-    round is written to the shared folder; it ends when the scores move less
-    than ``tolerance`` in total.
+    round is written to the shared folder. It ends when no score grows by more
+    than the share ``tolerance`` (below 1) of itself. A host reached for the
+    first time grows by all of its score, so every chain is followed to its end.
+
+    A walk restarts at the seeds whenever it meets a host without links. That
+    only scales all scores of a kind, so it is done once at the end.
     """
-    scores = tables.save(seeds.select("kind", "host", F.col("seed").alias("score")))
-    for _ in range(most_rounds):
-        passed = scores.join(links.withColumnRenamed("source", "host"), ["kind", "host"]).select(
+    links = links.withColumnRenamed("source", "host")
+    started = seeds.select("kind", "host", F.col("seed").alias("score"), F.lit(0.0).alias("old"))
+    scores, growing = tables.save(started), True
+    while growing:
+        passed = scores.join(links, ["kind", "host"]).select(
             "kind", F.col("target").alias("host"), (damping * F.col("score") * F.col("weight")).alias("score"),
             F.lit(0.0).alias("old"))
-        started = seeds.select("kind", "host", ((1 - damping) * F.col("seed")).alias("score"), F.lit(0.0).alias("old"))
         before = scores.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("old"))
         moved = tables.save(passed.unionByName(started).unionByName(before).groupBy("kind", "host").agg(
-            F.sum("score").alias("score"), F.sum("old").alias("old")))
-        # The walk restarts at the seeds whenever it meets a host without links.
-        total = {row.kind: (row.total, row.moved) for row in moved.groupBy("kind").agg(
-            F.sum("score").alias("total"), F.sum(F.abs(F.col("score") - F.col("old"))).alias("moved")).collect()}
-        lost = F.create_map(*[F.lit(x) for kind, (kept, _) in total.items() for x in (kind, 1 - kept)])
-        scores = moved.join(seeds, ["kind", "host"], "left").select("kind", "host", (
-            F.col("score") + F.coalesce("seed", F.lit(0.0)) * lost[F.col("kind")]).alias("score"), "old")
-        scores = tables.save(scores)
-        change = scores.agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0] or 0.0
-        scores = scores.drop("old")
-        if change < tolerance:
-            break
-    return scores
+            F.greatest(F.sum("score"), F.lit(LEAST_SCORE)).alias("score"), F.sum("old").alias("old")))
+        tables.drop(scores)
+        scores = moved
+        growing = not scores.where(F.col("score") - F.col("old") > tolerance * F.col("score")).isEmpty()
+    totals = scores.groupBy("kind").agg(F.sum("score").alias("total"))
+    return scores.join(totals, "kind").select("kind", "host", (F.col("score") / F.col("total")).alias("score"))
 
 
 def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]], *, id_col: str = "page_id",
                 url_col: str = "url", html_col: str = "html", ratio: float = 2.0, damping: float = 0.85,
-                tolerance: float = 0.01, most_rounds: int = 30) -> DataFrame:
+                tolerance: float = 0.01) -> DataFrame:
     """Verdict of every page: id, host, path, rule, verdict.
 
     ``rules`` are (host, path, allow or block). A rule fits its host and all
@@ -100,7 +98,7 @@ def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]], *, id_col:
     links = tables.save(both.join(out, ["kind", "source"]).select(
         "kind", "source", "target", (F.col("count") / F.col("total")).alias("weight")))
 
-    scores = spread(seeds, links, tables, damping=damping, tolerance=tolerance, most_rounds=most_rounds)
+    scores = spread(seeds, links, tables, damping=damping, tolerance=tolerance)
     distrusted = scores.groupBy("host").agg(
         F.sum(F.when(F.col("kind") == "block", F.col("score")).otherwise(0.0)).alias("distrust"),
         F.sum(F.when(F.col("kind") == "allow", F.col("score")).otherwise(0.0)).alias("trust")).where(
