@@ -15,8 +15,15 @@ from tidemark.session import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Set each document's language; texts without a recognisable one go."""
-    found = docs.withColumn("_found", language.predict(F.col("text"), queries.language_model(docs)))
+    """Set each document's language; texts without a recognisable one go.
+
+    If no labelled document teaches a language, all texts with a letter stay, as
+    ``language.UNKNOWN``.
+    """
+    model = queries.language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.lit(language.UNKNOWN)).select(docs.columns)
+    found = docs.withColumn("_found", language.predict(F.col("text"), model))
     kept = found.where(F.col("_found.language") != language.UNKNOWN)
     return kept.withColumn("lang", F.col("_found.language")).select(docs.columns)
 

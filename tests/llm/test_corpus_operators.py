@@ -260,6 +260,11 @@ def test_pipeline(spark, texts, tmp_path):
     assert {texts.index(None), texts.index("")}.isdisjoint(kept) and texts.index("The Tea") in kept
 
 
+def test_unlabelled_documents_stay(spark):
+    got = corpus_pipeline.identify_language(spark, table(spark, ["The Tea", "é", "12 !", "", None]), "").collect()
+    assert sorted((r.doc_id, r.lang) for r in got) == [(0, "und"), (1, "und")]
+
+
 def test_near_copies_among_rows_without_or_with_repeated_ids(spark):
     draw = random.Random(8)
     a, b, c, d = (" ".join(draw.choices(WORDS, k=60)) for _ in range(4))
