@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     exact_search,
+    hard_negatives,
     hash_forest,
     host_trust,
+    importance,
     language,
     lexicon,
     license_scan,
     packing,
+    repeated_lines,
     repeats,
     secret_scan,
     simhash,
@@ -130,3 +133,25 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.col("n_named").alias("n_base"), "first_word", "last_word",
                         F.array_join("named", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"),
                         "score")
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of the documents that resembles the benchmark's texts most, drawn with noise."""
+    return importance.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"),
+                               sizes=range(1, 2), buckets=10_000, percent=10, fewest_words=20, seed=2024)
+
+
+def texts_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without lines that two others have as well."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_lines.drop_shared_lines(docs, fewest_docs=3, fewest_chars=20).select(
+        "doc_id", "lines.n_lines", "lines.n_dropped",
+        F.sha2(F.coalesce("lines.text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def mined_negatives(rows: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth of the labelled vectors, with components in 256ths."""
+    vector = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.when(
+        ~F.isnan(x) & (F.abs(x) != float("inf")), F.floor(x * 256)))
+    rows = rows.select(F.col("vec_id").alias("id"), "label", vector.alias("vector"))
+    return hard_negatives.mine(rows.where("id % 50 = 0"), rows)
