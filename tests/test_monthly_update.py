@@ -4,6 +4,7 @@ import pytest
 
 from test_awkward_input import ingest_input, zipped
 from tidemark.operators.history_store import HistoryStore
+from tidemark.plans import monthly
 from tidemark.plans.monthly import coverage_store, update_coverage
 
 FIRST = {"202401_Versorgung_Ost.zip": zipped("1,1,0,0,0,0,0,0,,,", "2,1,0,0,0,0,0,0,,,")}
@@ -24,7 +25,7 @@ def test_each_month_adds_its_releases_once(spark, tmp_path):
     assert update_coverage(spark, *ingest_input(spark, FIRST, MARKS), root, "a") == [(1, "202401")]
     assert coded(spark, root) == {("202401", 1, "202401", True), ("202401", 2, "202401", True)}
     later = ingest_input(spark, FIRST | SECOND, MARKS)
-    assert update_coverage(spark, *later, root, "b") == [(1, "202401"), (1, "202404")]
+    assert update_coverage(spark, *later, root, "b") == [(1, "202404")]
     assert coded(spark, root) == BOTH
     assert update_coverage(spark, *later, root, "c") == []
     assert coded(spark, root) == BOTH
@@ -37,8 +38,24 @@ def test_a_stop_before_the_history_is_made_up_for(spark, tmp_path, monkeypatch):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr(HistoryStore, "refresh", stop)
+        patch.setattr(HistoryStore, "_update", stop)
         with pytest.raises(RuntimeError, match="stopped"):
             update_coverage(spark, *given, root, "a")
     assert update_coverage(spark, *given, root, "b") == [(1, "202404")]
     assert {row[1:] for row in coded(spark, root)} == {(i, "202404", True) for i in (1, 2, 3)}
+
+
+def test_a_stop_before_the_watermarks_is_made_up_for(spark, tmp_path, monkeypatch):
+    root, given = str(tmp_path), ingest_input(spark, FIRST | SECOND, MARKS)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(monthly, "advance_marks", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            update_coverage(spark, *given, root, "a")
+    assert coded(spark, root) == BOTH
+    assert update_coverage(spark, *given, root, "b") == []  # the history has this delivery
+    assert coded(spark, root) == BOTH
+    assert monthly.stored_marks(spark, root, given[2]).first().last_upload == "202404"

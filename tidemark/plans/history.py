@@ -24,6 +24,7 @@ from tidemark.sources.tables import (
     table_comment,
     write_partitioned,
 )
+from tidemark.sources.versions import newest_list, put_in_force
 
 CELLS = "release_cells"
 # Columns delivered with each cell that the history does not store.
@@ -151,11 +152,12 @@ def run_historize(spark: SparkSession, cells: DataFrame, out_root: str, job: str
                   source: str = CELLS, keep_stale_actual: bool = False) -> DataFrame:
     """The historization job: write history, quarantine and catalog record.
 
-    Layout under ``out_root``: ``history/`` (partitioned by state and release),
-    ``quarantine/`` (rows left out, with the reason) and ``metadata/`` (catalog
-    records, appended). The history table is registered as
+    Layout under ``out_root``: ``history/<run>/`` (partitioned by state and
+    release), ``quarantine/`` (rows left out, with the reason) and ``metadata/``
+    (catalog records, appended). The history table is registered as
     ``coverage_history`` and commented with job, run time and source. A rerun
-    over the same input rewrites the same table.
+    over the same input gives the same table. Each run writes a folder of its own
+    and puts it in force when it is complete, so a stop leaves the last history.
     """
     by_key = f"{out_root}/_cells_by_key"
     key_cols = (hist.STATE, hist.RELEASE, hist.ID)
@@ -171,7 +173,8 @@ def run_historize(spark: SparkSession, cells: DataFrame, out_root: str, job: str
 
     calendar = hist.release_calendar(cells).cache()
     history = hist.code_releases(kept, calendar, keep_stale_actual=keep_stale_actual)
-    history_path = f"{out_root}/history"
+    run = newest_list(spark, f"{out_root}/history")[0] + 1
+    history_path = f"{out_root}/history/run-{run:08d}"
     write_partitioned(history, history_path, [hist.STATE, hist.RELEASE])
     hist.quarantined_cells(cells, conflicts).write.mode("overwrite").parquet(f"{out_root}/quarantine")
 
@@ -182,14 +185,16 @@ def run_historize(spark: SparkSession, cells: DataFrame, out_root: str, job: str
         F.count_distinct(hist.STATE).cast("int").alias("states"),
     )
     append_catalog_record(catalog_record(stats, HISTORY_TABLE), f"{out_root}/metadata")
+    put_in_force(spark, f"{out_root}/history", run, {"folder": history_path})
     register_table(spark, HISTORY_TABLE, history_path, table_comment(job, source))
     calendar.unpersist()
-    return read_history(spark, history_path)
+    return read_history(spark, out_root)
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written history with its partition columns typed as stored."""
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*hist.HISTORY_COLUMNS)
+def read_history(spark: SparkSession, out_root: str) -> DataFrame:
+    """The history of the last complete run below ``out_root``."""
+    folder = newest_list(spark, f"{out_root}/history")[1]["folder"]
+    return spark.read.schema(HISTORY_SCHEMA).parquet(folder).select(*hist.HISTORY_COLUMNS)
 
 
 def historize(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -125,21 +125,26 @@ def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infer_csv_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inferred type of every header column of every archive's CSV."""
-    headers, data, _ = ar.split_members(ar.member_lines(_archives(spark, tables_dir)).cache())
+    headers, data, _ = ar.split_members(ar.saved_lines(_archives(spark, tables_dir), work_path(spark, "archives")))
     return ar.infer_types(data, headers)
 
 
 def csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed rows of every archive's top-level CSV, columns found by header name."""
-    headers, data, _ = ar.split_members(ar.member_lines(_archives(spark, tables_dir)).cache())
+    headers, data, _ = ar.split_members(ar.saved_lines(_archives(spark, tables_dir), work_path(spark, "archives")))
     rows = ar.typed_rows(data, headers)
     return rows.select("path", *ar.RELEASE_CSV_TYPES)
 
 
 # --------------------------------------------------------------------------- ingest
 
-def load_plan(pages: DataFrame, archives: DataFrame, marks: DataFrame) -> dict[str, DataFrame]:
-    """What an ingest run loads: links to load, their archives, rows, rejects."""
+def load_plan(pages: DataFrame, archives: DataFrame, marks: DataFrame, folder: str,
+              types: dict[str, str] = ar.LOADED_TYPES) -> dict[str, DataFrame]:
+    """What an ingest run loads: links to load, their archives, rows, rejects.
+
+    ``types`` are the columns to load; others than these, the geometry and the
+    totals make an archive be rejected. Unpacked archives are written below ``folder``.
+    """
     links = html.extract_links(pages)
     matched = lk.match_links_to_states(links, marks)
     pending = lk.pending_downloads(matched, lk.MODE_NEWER)
@@ -147,18 +152,14 @@ def load_plan(pages: DataFrame, archives: DataFrame, marks: DataFrame) -> dict[s
         "kennung", "release", file_name("href").alias("file_name")).distinct()
     named = archives.select("path", "content", file_name("path").alias("file_name"))
     chosen = named.join(to_load.select("file_name"), "file_name", "left_semi")  # once, whoever owns it
-    lines = ar.member_lines(chosen).cache()
-    headers, data, _ = ar.split_members(lines)
-    rejected = ar.unexpected_columns(headers).withColumn("error", F.lit(None).cast("string")).unionByName(
-        ar.unreadable_archives(lines).unionByName(ar.malformed_numbers(data, headers)).withColumn(
-            "extra_columns", F.array().cast("array<string>")))
-    rows = ar.typed_rows(data, headers.join(rejected, "path", "left_anti"))
+    outcomes, rows = ar.judged_archives(chosen, folder, types, allowed=tuple({**ar.RELEASE_CSV_TYPES, **types}))
     owners = named.select("path", "file_name").join(to_load, "file_name").select("path", "kennung", "release")
     loaded = rows.join(broadcast_if_small(owners), "path").select(
-        F.col("kennung").alias("partitioned"), F.col("release").alias("change_from"), "id", *TRACKED_FLAGS,
+        F.col("kennung").alias("partitioned"), F.col("release").alias("change_from"), *types,
         F.lit(True).alias("actual"), F.lit(None).cast("string").alias("change_to"))
     return {"links": links, "unmatched": lk.unmatched_links(links, marks), "pending": pending,
-            "rejected": rejected.join(owners, "path"), "rows": loaded, "lines": lines}
+            "rejected": outcomes.where("reason is not null and reason != 'no csv'").drop("rows").join(owners, "path"),
+            "rows": loaded}
 
 
 def advance_marks(marks: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -184,7 +185,7 @@ def ingest_releases_job(spark: SparkSession, pages: DataFrame, archives: DataFra
     ``work_root``; a catalog record is appended and the table commented. A run
     that finds nothing new only writes those reports.
     """
-    plan = load_plan(pages, archives, marks)
+    plan = load_plan(pages, archives, marks, f"{work_root}/unpacked")
     staged = f"{work_root}/loaded"
     plan["rows"].write.mode("overwrite").parquet(staged)
     loaded = spark.read.schema(plan["rows"].schema).parquet(staged)
@@ -195,7 +196,6 @@ def ingest_releases_job(spark: SparkSession, pages: DataFrame, archives: DataFra
     moved = advance_marks(marks, loaded)
     spark.createDataFrame(moved.collect(), moved.schema).coalesce(1).write.mode("overwrite").parquet(marks_path)
     if loaded.isEmpty():
-        plan["lines"].unpersist()
         release_small_sides()
         return {"deliveries": deliveries_path, "marks": marks_path, "loaded": staged}
     stats = loaded.agg(F.count(F.lit(1)).alias("row_count"), F.min("change_from").alias("first_release"),
@@ -203,7 +203,6 @@ def ingest_releases_job(spark: SparkSession, pages: DataFrame, archives: DataFra
                        F.count_distinct("partitioned").cast("int").alias("states"))
     append_catalog_record(catalog_record(stats, DELIVERIES_TABLE, dt.date.today()), f"{work_root}/metadata")
     register_table(spark, DELIVERIES_TABLE, deliveries_path, table_comment(job, source))
-    plan["lines"].unpersist()
     release_small_sides()
     return {"deliveries": deliveries_path, "marks": marks_path, "loaded": staged}
 

@@ -1,17 +1,20 @@
 """Zipped CSV releases: member lines, field parsing, typed rows, schema inference.
 
 Archives arrive as rows ``(path, content)``, the shape of Spark's
-``binaryFile`` source. A ZIP cannot be split, so each archive is unpacked by
-one task (``mapInPandas``), which emits its lines in bounded chunks; from there
-on everything is DataFrame code: Spark's own CSV parser (``from_csv``) splits
-the fields, and headers are matched to data lines by a join on the member.
+``binaryFile`` source. The members of an archive are listed first, each with its
+compressed bytes, so that every CSV is unpacked by a task of its own, which emits
+its lines in bounded chunks. From there on everything is DataFrame code: Spark's
+own CSV parser (``from_csv``) splits the fields, and headers are matched to data
+lines by a join on the member.
 """
 
 from __future__ import annotations
 
 import sys
+import bz2
 import codecs
 import io
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -43,6 +46,7 @@ RELEASE_CSV_TYPES = {"id": "bigint", **{c: "double" for c in TRACKED_FLAGS}, "ge
                      "nr_gesamt": "double", "nr_alle": "double"}
 
 
+INTEGER = r"^[+-]?[0-9]+$"
 # A decimal number; a cast alone would also take codes such as 12d.
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
@@ -53,61 +57,116 @@ def _is_top_level_csv(name: str) -> bool:
     return "/" not in name and name.endswith(CSV_SUFFIX)
 
 
-def _encoding(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> str:
+MEMBERS_SCHEMA = "path string, member string, method int, crc long, data binary, error string"
+DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError, struct.error)
+
+
+def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per top-level CSV with its compressed bytes, or one with the error."""
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            rows = []
+            try:
+                for info in zipfile.ZipFile(io.BytesIO(content)).infolist():
+                    if _is_top_level_csv(info.filename):
+                        if info.flag_bits & 1:
+                            raise RuntimeError(f"{info.filename} is encrypted")
+                        # The bytes follow a header of 30 bytes, the name and extra fields.
+                        name, extra = struct.unpack_from("<HH", content, info.header_offset + 26)
+                        begin = info.header_offset + 30 + name + extra
+                        rows.append((path, info.filename, info.compress_type, info.CRC,
+                                     content[begin:begin + info.compress_size], None))
+            except DAMAGE as exc:
+                rows = [(path, None, None, None, None, f"unreadable archive: {exc}")]
+            for row in rows:
+                yield pd.DataFrame([row], columns=["path", "member", "method", "crc", "data", "error"])
+
+
+def _parts(method: int, data: bytes) -> Iterator[bytes]:
+    """A member's bytes, unpacked in parts."""
+    if method == zipfile.ZIP_STORED:
+        yield from (data[i:i + READ_BYTES] for i in range(0, len(data), READ_BYTES))
+    elif method == zipfile.ZIP_DEFLATED:
+        unpack = zlib.decompressobj(-15)
+        while data and not unpack.eof:
+            yield unpack.decompress(data, READ_BYTES)
+            data = unpack.unconsumed_tail
+        if not unpack.eof:
+            yield unpack.flush()
+    elif method == zipfile.ZIP_BZIP2:
+        unpack = bz2.BZ2Decompressor()
+        while not unpack.eof:
+            yield unpack.decompress(data, READ_BYTES)
+            data = b""
+    else:
+        raise zipfile.BadZipFile(f"compression method {method} is not supported")
+
+
+def _encoding(method: int, data: bytes, crc: int) -> str:
     """UTF-8 (with or without byte order mark), else Latin-1, which reads any byte.
 
-    Reads the member to its end in parts, so a damaged one raises here, before
-    any of its lines is used.
+    Reads the member to its end, so a damaged one raises here, before any of its
+    lines is used.
     """
-    decoder = codecs.getincrementaldecoder("utf-8")()
-    encoding = "utf-8-sig"
-    with archive.open(info) as member:
-        while True:
-            part = member.read(READ_BYTES)
+    decoder, encoding, found = codecs.getincrementaldecoder("utf-8")(), "utf-8-sig", 0
+    try:
+        for part in _parts(method, data):
+            found = zlib.crc32(part, found)
             if encoding != "latin-1":
-                try:
-                    decoder.decode(part, final=not part)
-                except UnicodeDecodeError:
-                    encoding = "latin-1"
-            if not part:
-                return encoding
-
-
-def _archive_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                decoder.decode(part)
+        decoder.decode(b"", final=True)
+    except UnicodeDecodeError:
+        encoding = "latin-1"
+        found = 0
+        for part in _parts(method, data):
+            found = zlib.crc32(part, found)
+    if found != crc:
+        raise zipfile.BadZipFile("the checksum does not fit")
+    return encoding
+
+
+def _member_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The lines of each member, in batches; an empty member has an empty header."""
     cols = ["path", "member", "line_no", "line"]
-    buf: list[tuple] = []
     for pdf in batches:
-        for path, content in zip(pdf["path"], pdf["content"]):
+        for path, member, method, crc, data, error in pdf.itertuples(index=False):
             try:
-                archive = zipfile.ZipFile(io.BytesIO(content))
-                members = [(info, _encoding(archive, info)) for info in archive.infolist()
-                           if not info.is_dir() and _is_top_level_csv(info.filename)]
-            except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError) as exc:
-                # An unreadable archive is one row with line_no -1 and the error.
-                buf.append((path, None, UNREADABLE_LINE_NO, f"unreadable archive: {exc}"))
+                if member is None:
+                    raise zipfile.BadZipFile(error)
+                encoding = _encoding(int(method), data, int(crc))
+            except DAMAGE as exc:
+                yield pd.DataFrame([(path, None, UNREADABLE_LINE_NO, str(exc))], columns=cols)
                 continue
-            with archive:
-                for info, encoding in members:
-                    with io.TextIOWrapper(archive.open(info), encoding, newline="\n") as text:
-                        for no, line in enumerate(text):
-                            line = line.removesuffix("\n").removesuffix("\r")
-                            buf.append((path, info.filename, no, line))
-                            if len(buf) >= LINES_PER_BATCH:
-                                yield pd.DataFrame(buf, columns=cols)
-                                buf = []
-    if buf:
-        yield pd.DataFrame(buf, columns=cols)
+            buf, rest, count = [], "", 0
+            for text in codecs.iterdecode(_parts(int(method), data), encoding):
+                *whole, rest = (rest + text).split("\n")
+                for line in whole:
+                    buf.append((path, member, count, line.removesuffix("\r")))
+                    count += 1
+                    if len(buf) >= LINES_PER_BATCH:
+                        yield pd.DataFrame(buf, columns=cols)
+                        buf = []
+            if rest or not count:
+                buf.append((path, member, count, rest.removesuffix("\r")))
+            if buf:
+                yield pd.DataFrame(buf, columns=cols)
 
 
 def member_lines(archives: DataFrame) -> DataFrame:
     """Every line of every top-level ``*.csv`` member; the header is line 0.
 
-    Members in sub-folders and other files are skipped, and members are read
-    line by line. An archive that cannot be read to its end gives one row with ``line_no`` -1 and the error as ``line``.
-    Archives are spread over tasks by path before unpacking.
+    Members in sub-folders and other files are skipped. An archive that cannot be
+    opened, or a member that cannot be read to its end, gives one row with
+    ``line_no`` -1 and the error as ``line``. Every member is read by a task of its own.
     """
-    src = archives.select("path", "content")
-    return src.repartition(F.col("path")).mapInPandas(_archive_lines, LINES_SCHEMA)
+    members = archives.select("path", "content").repartition(F.col("path")).mapInPandas(_list_members, MEMBERS_SCHEMA)
+    return members.repartition(F.col("path"), F.col("member")).mapInPandas(_member_lines, LINES_SCHEMA)
+
+
+def saved_lines(archives: DataFrame, folder: str) -> DataFrame:
+    """``member_lines``, written once below ``folder`` and read back."""
+    member_lines(archives).write.mode("overwrite").parquet(f"{folder}/lines")
+    return archives.sparkSession.read.schema(LINES_SCHEMA).parquet(f"{folder}/lines")
 
 
 def csv_fields(line: Column, width: int) -> Column:
@@ -138,22 +197,29 @@ def split_members(lines: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     return header_tbl, data, width
 
 
+def as_number(text: Column, typ: str) -> Column:
+    """A field as a number; NULL if it is none. A plain cast would take ``12d`` for 12."""
+    return F.when(text.rlike(INTEGER if typ == "bigint" else NUMBER), text.try_cast(typ))
+
+
 def typed_rows(data: DataFrame, headers: DataFrame, types: dict[str, str] = RELEASE_CSV_TYPES) -> DataFrame:
     """Data lines as typed columns, found by header name.
 
-    Numbers treat an empty or malformed field as missing (see
-    ``malformed_numbers``); text keeps a quoted empty string.
-    Header columns not in ``types`` are not returned.
+    An empty or malformed number is missing; ``malformed`` names the first column
+    of the line with a malformed one. Text keeps a quoted empty string. Header
+    columns not in ``types`` are not returned.
     """
     x = data.join(broadcast_if_small(headers), ["path", "member"])
-    cols = []
+    cols, malformed = [], [F.lit(None).cast("string")]
     for name, typ in types.items():
         raw = F.element_at(F.col("fields"), F.array_position(F.col("header"), name).cast("int"))
         raw = F.when(F.array_position(F.col("header"), name) > 0, raw)
         if typ != "string":
-            raw = F.nullif(raw, F.lit("")).try_cast(typ)
+            text = F.nullif(raw, F.lit(""))
+            raw = as_number(text, typ)
+            malformed.append(F.when(text.isNotNull() & raw.isNull(), F.lit(name)))
         cols.append(raw.alias(name))
-    return x.select("path", "member", "line_no", *cols)
+    return x.select("path", "member", "line_no", *cols, F.coalesce(*malformed).alias("malformed"))
 
 
 def unexpected_columns(headers: DataFrame, allowed=tuple(RELEASE_CSV_TYPES)) -> DataFrame:
@@ -164,19 +230,6 @@ def unexpected_columns(headers: DataFrame, allowed=tuple(RELEASE_CSV_TYPES)) ->
     return extra.groupBy("path").agg(F.sort_array(F.collect_set("name")).alias("extra_columns"))
 
 
-def malformed_numbers(data: DataFrame, headers: DataFrame, types: dict[str, str] = RELEASE_CSV_TYPES) -> DataFrame:
-    """Archives with a word in a number column, and one such column."""
-    bad = []
-    fields = data.join(headers, ["path", "member"])
-    for name, typ in types.items():
-        if typ != "string":
-            place = F.array_position(F.col("header"), name).cast("int")
-            raw = F.nullif(F.when(place > 0, F.element_at(F.col("fields"), place)), F.lit(""))
-            bad.append(F.when(raw.isNotNull() & raw.try_cast(typ).isNull(), F.lit(name)))
-    found = fields.select("path", F.coalesce(*bad).alias("column")).where(F.col("column").isNotNull())
-    return found.groupBy("path").agg(F.concat(F.lit("malformed number in column "), F.min("column")).alias("error"))
-
-
 def unreadable_archives(lines: DataFrame) -> DataFrame:
     """Archives that could not be opened, with the error."""
     return lines.where(F.col("line_no") == UNREADABLE_LINE_NO).select("path", F.col("line").alias("error"))
@@ -198,7 +251,7 @@ def infer_types(data: DataFrame, headers: DataFrame) -> DataFrame:
     stats = fields.groupBy("path", "member", "pos").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(v).alias("present"),
-        F.count(F.when(v.rlike(r"^[+-]?[0-9]+$") & v.try_cast("bigint").isNotNull(), True)).alias("ints"),
+        F.count(F.when(v.rlike(INTEGER) & v.try_cast("bigint").isNotNull(), True)).alias("ints"),
         F.count(F.when(v.rlike(NUMBER), True)).alias("numbers"),
         F.count(F.when(F.lower(v).isin("true", "false"), True)).alias("bools"),
     )
@@ -212,3 +265,51 @@ def infer_types(data: DataFrame, headers: DataFrame) -> DataFrame:
     )
     return x.select("path", "member", (F.col("pos") + 1).cast("int").alias("position"), "column_name",
                     typ.alias("type"))
+
+
+# What the history takes from a release CSV.
+LOADED_TYPES = {"id": "bigint", **{c: "double" for c in TRACKED_FLAGS}}
+
+
+def judged_archives(archives: DataFrame, folder: str, types: dict[str, str] = LOADED_TYPES,
+                    allowed=tuple(RELEASE_CSV_TYPES), required=()) -> tuple[DataFrame, DataFrame]:
+    """One outcome per archive, and the typed rows of those that are accepted.
+
+    An archive loads whole or not at all. ``reason`` is NULL if it is accepted,
+    else the first of: ``damaged``, ``no csv``, ``columns`` (a header names a column
+    outside ``allowed`` or lacks one of ``required``), ``value`` (a malformed number in
+    a column of ``types``). ``error`` says more, ``extra_columns`` lists the columns
+    too many, and ``rows`` counts data lines. Lines and rows are written once below
+    ``folder``, and every rule is checked in that pass.
+    """
+    lines = saved_lines(archives, folder)
+    headers, data, _ = split_members(lines)
+    rows = typed_rows(data, headers, types)
+    rows.write.mode("overwrite").parquet(f"{folder}/rows")
+    rows = archives.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+    names = F.filter("header", lambda name: name.isNotNull())
+    required = F.array(*[F.lit(c) for c in required]).cast("array<string>")
+    heads = headers.select("path", F.array_except(names, F.array(*[F.lit(c) for c in allowed])).alias("extra"),
+                           F.array_except(required, names).alias("missing")).groupBy("path").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("extra")))).alias("extra_columns"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("missing")))).alias("missing"))
+    damage = unreadable_archives(lines).groupBy("path").agg(F.min("error").alias("damage"))
+    values = rows.groupBy("path").agg(F.count(F.lit(1)).alias("found"), F.min("malformed").alias("malformed"))
+    x = archives.select("path").distinct().join(damage, "path", "left").join(heads, "path", "left").join(
+        values, "path", "left")
+
+    unknown, missing = F.size("extra_columns") > 0, F.size("missing") > 0
+    x = x.withColumn("reason", F.when(F.col("damage").isNotNull(), "damaged")
+                     .when(F.col("extra_columns").isNull(), "no csv")
+                     .when(unknown | missing, "columns").when(F.col("malformed").isNotNull(), "value"))
+    error = (F.when(F.col("reason") == "damaged", F.col("damage"))
+             .when(F.col("reason") == "no csv", "no CSV at the top level")
+             .when(unknown, F.concat(F.lit("unknown columns: "), F.array_join("extra_columns", ", ")))
+             .when(missing, F.concat(F.lit("missing columns: "), F.array_join("missing", ", ")))
+             .when(F.col("reason") == "value", F.concat(F.lit("malformed number in column "), "malformed")))
+    accepted = F.col("reason").isNull()
+    outcomes = x.select("path", "reason", error.alias("error"),
+                        F.coalesce("extra_columns", F.array().cast("array<string>")).alias("extra_columns"),
+                        F.when(accepted, F.coalesce("found", F.lit(0))).otherwise(0).cast("long").alias("rows"))
+    return outcomes, rows.join(outcomes.where(accepted).select("path"), "path", "left_semi").drop("malformed")

@@ -1,13 +1,11 @@
 """Historize continuously as release rows land.
 
 A file stream over the landing folder feeds ``foreachBatch``; each micro-batch
-is handed to a ``HistoryStore``, which keeps the batch under its own id and
-recomputes only the releases it touches and their neighbours. The stream's
-checkpoint records progress, so a restart neither loses nor repeats a batch,
-and a replayed batch rewrites the same files. A batch may hold part of a
-release, or a release older than ones already seen; the store recomputes from
-all delivered rows of the affected releases, so the final history does not
-depend on how the rows were batched.
+is handed to a ``HistoryStore``, which takes it in under its own id and writes only
+the releases that the batch changes. The stream's checkpoint records progress,
+and the store ignores a batch it has, so a restart neither loses nor repeats one.
+A batch may hold part of a release, or a release older than ones already seen;
+the final history does not depend on how the rows were batched.
 """
 
 from __future__ import annotations
