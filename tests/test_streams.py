@@ -66,6 +66,23 @@ def test_upload_rollup_stream_equals_batch(spark, tmp_path):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_many_batches_leave_few_pieces(spark, tmp_path):
+    # Made-up uploads: every batch repeats some project versions and layers of the others.
+    state = upload_streams.UploadStreamState(spark, str(tmp_path), "2025-01-01 00:00:00", fanout=3)
+    one_piece = upload_streams.UploadStreamState(spark, str(tmp_path / "one"), "2025-01-01 00:00:00")
+    rows = spark.range(80).selectExpr(
+        "'funding' as feed", "id as upload_id", "string(id % 7) as fid", "if(id % 5 = 0, null, '101') as vs",
+        "concat('l', id % 6) as layer", "timestamp_ntz'2024-12-31 00:00:00' - make_dt_interval(id % 40) as ts")
+    for batch in range(20):
+        state.add_batch(rows.where(f"upload_id % 20 = {batch}"), f"{batch:08d}")
+        state.add_batch(rows.where(f"upload_id % 20 = {batch}"), f"{batch:08d}")  # a replay counts once
+        assert len(state.pieces()) <= 2 * 3
+    one_piece.add_batch(rows, "00000000")
+    for result in ("rollups", "activity"):
+        merged, whole = getattr(state, result)(), getattr(one_piece, result)()
+        assert merged.exceptAll(whole).count() == whole.exceptAll(merged).count() == 0
+
+
 def test_upload_activity_stream_restart_counts_once(spark, tmp_path):
     # Made-up address uploads for the test.
     rows = [(1, "101", "2024-12-01 10:00:00"), (1, "101", "2024-12-01 11:00:00"), (2, "210", "2024-12-02 09:00:00")]

@@ -2,9 +2,10 @@
 
 The four feeds are read as file streams and normalised to one shape
 ``(feed, upload_id, fid, vs, layer, ts)``. Each micro-batch is reduced to
-partial aggregates that are written under the batch id (a replayed batch
-overwrites its own partials), and the results are aggregates over all
-partials:
+partial aggregates, which are written as one piece, and the results are aggregates
+over all pieces. Some pieces of a level are merged into one of the next, so that
+their number grows only with the logarithm of the batches. A small list puts new
+and merged pieces in force together with the batch's id, so a replayed batch counts once:
 
 - rollup partials ``(feed, fid, vs, layer, max ts)`` give the feed rollups:
   max of the times, count of distinct non-NULL layers. Late rows are merged
@@ -25,9 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators import uploads as up
-from tidemark.sources.tables import path_exists, write_partitioned
+from tidemark.sources.versions import newest_list, put_in_force
 
-BATCH = "batch"
+# Pieces of one level that are merged into one of the next.
+FANOUT = 8
 NORMALISED = ("feed", "upload_id", "fid", "vs", "layer", "ts")
 
 
@@ -63,37 +65,74 @@ def rollup_rows(rows: DataFrame, as_of) -> DataFrame:
     return rows.where(~layered | (recent & allowed))
 
 
+def rollup_partials(rows: DataFrame) -> DataFrame:
+    """Latest time per feed, project version and layer; also merges such partials."""
+    return rows.groupBy("feed", "fid", "vs", "layer").agg(F.max("ts").alias("ts"))
+
+
+def activity_partials(counted: DataFrame) -> DataFrame:
+    """Uploads per feed, day and project; also merges such partials."""
+    return counted.groupBy("feed", "day", "project").agg(F.sum("uploads").alias("uploads"))
+
+
 class UploadStreamState:
-    """Partial aggregates of the upload streams under one root folder."""
+    """Partial aggregates of the upload streams under one root folder, for one writer at a time."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of):
+    TABLES = {"rollup": ("feed string, fid string, vs string, layer string, ts timestamp_ntz", rollup_partials),
+              "activity": ("feed string, day date, project string, uploads bigint", activity_partials)}
+
+    def __init__(self, spark: SparkSession, root: str, as_of, fanout: int = FANOUT):
         self.spark = spark
         self.root = root.rstrip("/")
         self.as_of = as_of
-        self.rollup_path = f"{self.root}/rollup_partials"
-        self.activity_path = f"{self.root}/activity_partials"
+        self.fanout = fanout
 
     def add_batch(self, rows: DataFrame, batch_id: str) -> DataFrame:
-        """Write the batch's partials; returns the (feed, fid, vs) keys it touched."""
+        """Take in a batch, once; returns the (feed, fid, vs) keys it touched.
+
+        Batch ids rise as text. One that is not above the last has been counted.
+        """
+        keys = rollup_rows(rows, self.as_of).select("feed", "fid", "vs").distinct()
+        number, content = newest_list(self.spark, f"{self.root}/lists")
+        if batch_id <= content.get("last", ""):
+            return keys
         rows = rows.cache()
-        partial = rollup_rows(rows, self.as_of).groupBy("feed", "fid", "vs", "layer").agg(F.max("ts").alias("ts"))
-        write_partitioned(partial.withColumn(BATCH, F.lit(batch_id)), self.rollup_path, [BATCH], dynamic=True)
-        activity = rows.where(F.col("ts").isNotNull()).groupBy(
-            "feed", F.to_date("ts").alias("day"), F.col("fid").alias("project")).agg(
-            F.count(F.lit(1)).alias("uploads"))
-        write_partitioned(activity.withColumn(BATCH, F.lit(batch_id)), self.activity_path, [BATCH], dynamic=True)
-        keys = partial.select("feed", "fid", "vs").distinct()
+        uploads = rows.where(F.col("ts").isNotNull()).select(
+            "feed", F.to_date("ts").alias("day"), F.col("fid").alias("project"), F.lit(1).alias("uploads"))
+        levels = content.get("levels", [[]])
+        levels[0].append(self._write({"rollup": rollup_partials(rollup_rows(rows, self.as_of)),
+                                      "activity": activity_partials(uploads)}, number + 1, 0))
         rows.unpersist()
+        for level, pieces in enumerate(levels):  # grows while it is walked
+            if len(pieces) >= self.fanout:
+                if level + 1 == len(levels):
+                    levels.append([])
+                levels[level + 1].append(self._write(
+                    {table: merge(self._read(table, pieces)) for table, (_, merge) in self.TABLES.items()},
+                    number + 1, level + 1))
+                levels[level] = []
+        put_in_force(self.spark, f"{self.root}/lists", number + 1, {"last": batch_id, "levels": levels})
         return keys
 
-    def _partials(self, path: str, schema: str) -> DataFrame:
-        if not path_exists(self.spark, path):
+    def pieces(self) -> list[str]:
+        """Names of the pieces in force."""
+        return [piece for level in newest_list(self.spark, f"{self.root}/lists")[1].get("levels", []) for piece in level]
+
+    def _write(self, partials: dict[str, DataFrame], number: int, level: int) -> str:
+        piece = f"{number:08d}-level-{level}"
+        for table, partial in partials.items():
+            partial.write.mode("overwrite").parquet(f"{self.root}/{table}/{piece}")
+        return piece
+
+    def _read(self, table: str, pieces: list[str]) -> DataFrame:
+        schema, _ = self.TABLES[table]
+        if not pieces:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(f"{schema}, {BATCH} string").parquet(path).drop(BATCH)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{table}/{piece}" for piece in pieces])
 
     def rollups(self, keys: DataFrame | None = None) -> DataFrame:
         """Feed rollups over everything seen (optionally only for ``keys``)."""
-        parts = self._partials(self.rollup_path, "feed string, fid string, vs string, layer string, ts timestamp_ntz")
+        parts = self._read("rollup", self.pieces())
         if keys is not None:
             cond = [parts[c].eqNullSafe(keys[c]) for c in ("feed", "fid", "vs")]
             parts = parts.join(keys, cond, "left_semi")
@@ -104,7 +143,7 @@ class UploadStreamState:
 
     def activity(self) -> DataFrame:
         """Uploads and distinct projects per feed and day over everything seen."""
-        parts = self._partials(self.activity_path, "feed string, day date, project string, uploads bigint")
+        parts = self._read("activity", self.pieces())
         return parts.groupBy("feed", "day").agg(F.sum("uploads").alias("uploads"),
                                                 F.count_distinct("project").alias("projects"))
 
