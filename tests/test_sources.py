@@ -46,3 +46,20 @@ def test_range_predicates_cover_every_row_once(spark):
         assert len(range_predicates("fid", -5, 100, n)) == max(1, min(n, 106))
     assert range_predicates("fid", None, None, 4) == ["1 = 1"]
     assert range_predicates("fid", 7, 7, 4) == ["1 = 1"]
+
+
+def test_ranges_hold_equal_shares_despite_gaps(spark):
+    import duckdb
+
+    from tidemark.sources.jdbc import cut_predicates, frame_predicates, quantile_query
+
+    # Made-up ids: most lie close together, a few far off, some are missing.
+    ids = [*range(1000), *range(10**6, 10**6 + 200, 10), 10**9, None, None]
+    df = spark.createDataFrame([(i,) for i in ids], "fid bigint")
+    database = duckdb.connect()
+    database.execute("CREATE TABLE records (fid BIGINT)")
+    database.executemany("INSERT INTO records VALUES (?)", [(i,) for i in ids])
+    cuts = sorted(cut for (cut,) in database.execute(quantile_query("records", "fid", 8)).fetchall())[1:]
+    for predicates in (frame_predicates(df, "fid", 8), [p.replace('"', "`") for p in cut_predicates("fid", cuts)]):
+        sizes = [df.where(p).count() for p in predicates]
+        assert len(sizes) == 8 and sum(sizes) == len(ids) and max(sizes) <= 2 * len(ids) / 8
