@@ -50,33 +50,66 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def running(values: Column, start: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each whole number the merged value of all before it, from ``start`` on.
+
+    Arrays cannot be appended to without a copy, so the values are merged in blocks
+    of about the square root of their number, and then the blocks.
+    """
+    def before(part: Column, first: Column) -> Column:
+        empty = F.struct(first.alias("at"), F.array().cast("array<int>").alias("done"))
+        return F.aggregate(part, empty, lambda s, v: F.struct(
+            merge(s["at"], v).alias("at"), F.concat(s["done"], F.array(s["at"])).alias("done")), lambda s: s["done"])
+
+    def merged(values: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(values))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.size(values), size), lambda i: F.slice(values, i, size))
+        return bind(blocks, lambda blocks: F.flatten(F.zip_with(blocks, before(
+            F.transform(blocks, lambda block: F.aggregate(block, start, merge)), start), before)))
+
+    return bind(values, lambda values: F.when(F.size(values) > 0, merged(values)).otherwise(
+        F.array().cast("array<int>")))
+
+
 def matches(text: Column, pattern: str, group: int, least: int, kind: str, rank: int) -> Column:
-    """Spans of all leftmost matches whose ``group`` has ``least`` characters or more.
+    """Spans of all leftmost matches whose ``group`` has ``least`` characters or more, with the ``string``.
 
     Positions come from the lengths of the matches and of the text between them.
     """
     found, own = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(
         text, F.lit(pattern), F.lit(group))
-    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    steps = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), F.transform(found, F.length).alias("size"),
-                         F.transform(own, F.length).alias("own"))
 
-    def add(done: Column, step: Column) -> Column:
-        start = done["at"] + step["gap"]
-        end = start + step["size"]
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(step["own"] >= least, F.concat(done["spans"], F.array(span)))
-                        .otherwise(done["spans"]).alias("spans"))
+    def spans(found: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+        steps = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
+        rows = F.arrays_zip(found.alias("string"), F.transform(own, F.length).alias("own"),
+                            gaps.alias("gap"), running(steps, F.lit(0), lambda a, b: a + b).alias("at"))
+
+        def span(row: Column) -> Column:
+            start = row["at"] + F.length(row["gap"])
+            return F.struct(start.alias("start"), F.lit(rank).alias("rank"),
+                            (start + F.length(row["string"])).alias("end"), F.lit(kind).alias("kind"),
+                            row["string"].alias("string"))
+
+        return F.transform(F.filter(rows, lambda row: row["own"] >= least), span)
+
+    return bind(found, spans)
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    return F.aggregate(steps, nothing, add, lambda done: done["spans"])
+
+def plain(span: Column) -> Column:
+    """A span without its string."""
+    return F.struct(*[span[name].alias(name) for name in ("start", "rank", "end", "kind")])
 
 
 def known_spans(text: Column) -> Column:
     """Spans of the known formats, by start."""
     none = F.array().cast(SPAN)
     return F.array_sort(F.concat(*[
-        F.when(text.rlike(HINTS[kind]), matches(text, pattern, group, least, kind, rank)).otherwise(none)
+        F.when(text.rlike(HINTS[kind]), F.transform(matches(text, pattern, group, least, kind, rank), plain)).otherwise(none)
         for rank, (kind, pattern, group, least) in enumerate(KNOWN)]))
 
 
@@ -100,11 +133,16 @@ def randomness(string: Column, code: Column) -> Column:
     """
     symbols = F.element_at(F.array(*[F.lit(s) for _, s in ENCODINGS]), code + 1)
     m = F.length(symbols).cast("double")
+    none_yet = F.struct(F.lit(-1.0).alias("last"), F.lit(0.0).alias("same"), F.lit(0.0).alias("total"))
+
+    def count_square(s: Column, place: Column) -> Column:
+        """Add up the squared count of each symbol, over sorted places: n * n = 1 + 3 + ... + (2 * n - 1)."""
+        same = F.when(place == s["last"], s["same"] + 2).otherwise(F.lit(1.0))
+        return F.struct(place.alias("last"), same.alias("same"), (s["total"] + same).alias("total"))
 
     def battery(places: Column) -> Column:
         n, free, middle = F.size(places).cast("double"), m - 1, (m - 1) / 2
-        squares = F.aggregate(F.array_distinct(places), F.lit(0.0), lambda total, p: total + F.pow(
-            F.size(F.filter(places, lambda q: q == p)).cast("double"), F.lit(2)))
+        squares = F.aggregate(F.array_sort(places), none_yet, count_square, lambda s: s["total"])
         uniform = (F.pow((squares * m / n - n) / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
         pairs = F.arrays_zip(F.slice(places, F.lit(1), F.size(places) - 1).alias("a"),
                              F.slice(places, F.lit(2), F.size(places) - 1).alias("b"))
@@ -129,14 +167,12 @@ def scored_strings(text: Column) -> Column:
     spans = matches(text, RANDOM, 0, 20, "random", len(KNOWN))
 
     def rate(span: Column) -> Column:
-        def score(string: Column) -> Column:
-            return bind(encoding(string), lambda code: F.struct(
-                span.alias("span"), F.xxhash64(string).alias("hash"), code.alias("code"),
-                F.floor(2 * F.log2(F.length(string))).cast("int").alias("size"),
-                F.floor(SCORE_STEPS * F.sqrt(randomness(string, code))).cast("int").alias("step"),
-                (~string.rlike("[0-9]")).alias("prose")))
-
-        return bind(F.substring(text, span["start"] + 1, span["end"] - span["start"]), score)
+        string = span["string"]
+        return bind(encoding(string), lambda code: F.struct(
+            plain(span).alias("span"), F.xxhash64(string).alias("hash"), code.alias("code"),
+            F.floor(2 * F.log2(F.length(string))).cast("int").alias("size"),
+            F.floor(SCORE_STEPS * F.sqrt(randomness(string, code))).cast("int").alias("step"),
+            (~string.rlike("[0-9]")).alias("prose")))
 
     return F.when(text.rlike(RANDOM), F.transform(spans, rate))
 
@@ -172,9 +208,30 @@ def random_spans(text: Column, known: Column, limits: dict[tuple[int, int], int]
         return reduce(lambda a, b: a | b, [
             (s["code"] == code) & (s["size"] == size) & (s["step"] >= step) for (code, size), step in limits.items()])
 
-    free = F.filter(scored_strings(text), lambda s: discovered(s) & ~F.exists(
-        known, lambda k: (k["start"] < s["span"]["end"]) & (s["span"]["start"] < k["end"])))
-    return F.coalesce(F.transform(free, lambda s: s["span"]), none)
+    found = F.transform(F.filter(scored_strings(text), discovered), lambda s: s["span"])
+    return F.coalesce(untouched(found, known), none)
+
+
+def untouched(spans: Column, known: Column) -> Column:
+    """The spans that overlap no known one.
+
+    Known spans are placed at their start and the others at their last character.
+    In that order, a span is free if no known one before it reaches behind its start.
+    """
+    def events(spans: Column) -> Column:
+        return F.array_sort(F.concat(
+            F.transform(known, lambda k: F.struct(k["start"].alias("at"), F.lit(0).alias("other"), k["end"].alias("reach"),
+                                                  k.alias("span"))),
+            F.transform(spans, lambda s: F.struct((s["end"] - 1).alias("at"), F.lit(1).alias("other"),
+                                                  F.lit(0).alias("reach"), s.alias("span")))))
+
+    def free(events: Column) -> Column:
+        reach = running(F.transform(events, lambda e: e["reach"]), F.lit(0), larger)
+        rows = F.filter(F.arrays_zip(events.alias("event"), reach.alias("reach")), lambda row: (
+            row["event"]["other"] == 1) & (row["reach"] <= row["event"]["span"]["start"]))
+        return F.transform(rows, lambda row: row["event"]["span"])
+
+    return bind(events(spans), free)
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", *, share: float = 0.05,
@@ -186,10 +243,8 @@ def find_secrets(docs: DataFrame, text_col: str = "text", *, share: float = 0.05
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     limits = score_limits(docs.select(text.alias("text")), share)
-    found = docs.withColumn(result, F.struct(known_spans(text).alias("known")))
-    known = F.col(f"`{result}`.known")
-    return found.withColumn(result, F.struct(
-        known.alias("known"), F.array_sort(F.concat(known, random_spans(text, known, limits))).alias("all")))
+    return docs.withColumn(result, bind(known_spans(text), lambda known: F.struct(
+        known.alias("known"), F.array_sort(F.concat(known, random_spans(text, known, limits))).alias("all"))))
 
 
 def span_text(spans: Column) -> Column:
@@ -198,14 +253,19 @@ def span_text(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, mark: str = "[removed]") -> Column:
-    """The text with each span replaced by ``mark``; overlapping spans share one."""
+    """The text with each span replaced by ``mark``; overlapping spans share one.
+
+    The text is cut in an encoding of four bytes per character, where a place is found
+    without counting characters.
+    """
+    def cut(codes: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            return F.decode(F.substring(codes, 4 * start + 1, 4 * (end - start)), "UTF-32")
 
-    def step(done: Column, span: Column) -> Column:
-        ahead = span["start"] >= done["at"]
-        gap = F.when(ahead, F.concat(F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mark)))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.concat(done["out"], F.coalesce(gap, F.lit(""))).alias("out"))
+        done = running(F.transform(spans, lambda s: s["end"]), F.lit(0), larger)
+        parts = F.zip_with(spans, done, lambda s, at: F.when(
+            s["start"] >= at, F.concat(part(at, s["start"]), F.lit(mark))).otherwise(""))
+        end = F.array_max(F.transform(spans, lambda s: s["end"]))
+        return F.concat(F.array_join(parts, ""), part(end, F.octet_length(codes) / 4))
 
-    rest = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                       lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    return F.when(F.size(spans) > 0, bind(F.encode(text, "UTF-32"), cut)).otherwise(text)
