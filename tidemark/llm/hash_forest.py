@@ -4,6 +4,9 @@ In each tree a vector has a long hash string, whose symbols name the random
 direction closest to it. A query descends every tree to the longest prefix that
 other strings share, then all trees give up their last symbol together until
 there are enough candidates, which are compared exactly.
+
+Hash strings see only directions. So that long vectors are found too, candidates
+get one more component that brings all of a shard to equal length, and queries a zero.
 """
 
 from __future__ import annotations
@@ -36,7 +39,7 @@ def hash_strings(vectors: np.ndarray, trees: int) -> Iterator[np.ndarray]:
 
 
 def nearest(queries: DataFrame, candidates: DataFrame, k: int = 20, *, trees: int = 56,
-            least: float = 0.2, fewest: int = 1_500) -> DataFrame:
+            least: float = 0.3, fewest: int = 1_500) -> DataFrame:
     """The ``k`` candidates found with the largest inner product, for each query.
 
     Both inputs have columns id and vector. Returns query_id, rank (from 1),
@@ -52,11 +55,12 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 20, *, trees: in
 
     def search(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.ndarray) -> Iterator[tuple]:
         wanted = max(k + 1, fewest, int(least * len(c)))
-        strings, orders = list(hash_strings(c, trees)), []
+        squares = np.einsum("ij,ij->i", c, c)
+        strings, orders = list(hash_strings(np.c_[c, np.sqrt(squares.max() - squares)], trees)), []
         for t in range(trees):
             orders.append(np.argsort(strings[t], kind="stable"))
             strings[t] = strings[t][orders[t]]
-        asked = list(hash_strings(q, trees))
+        asked = list(hash_strings(np.c_[q, np.zeros(len(q))], trees))
         low, high = (np.zeros((trees, len(q)), np.int64) for _ in range(2))
         open_rows = np.arange(len(q))
         for dropped in range(SYMBOLS + 1):  # symbols given up by all trees at once
