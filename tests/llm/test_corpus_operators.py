@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import re
+import time
 
 import numpy as np
 import pytest
@@ -147,6 +149,21 @@ def test_ids_equal_the_tokenizers(name):
         assert encoder.decoded(made) == [plain.decode(own, skip_special_tokens=False) for own in want]
 
 
+def test_characters_newer_than_python_and_words_of_the_lexicon(spark):
+    draw, content = random.Random(4), tokens.tokenizer_file("word_bpe_49k.json")
+    plain = Tokenizer.from_str(content)
+    made = [f"{chr(code)}Tide {chr(code)}" for code in (0x1C89, 0xA7CB, 0xA7DA, 0x10D4A, 0x0378, 0x10FFFF)]
+    made += [" ".join(draw.choices(["Tide", "tide's", "MOON", "é", "12", "naïve,", "unheardofword"], k=20)) for _ in range(30)]
+    docs = table(spark, [*made, None, ""])
+    words = lexicon.frequent_lexicon(docs.select("text"), content, size=5)
+    assert len(words[0]) > 8  # the most frequent words are looked up, the others merged
+    got = docs.select("doc_id", lexicon.encode_decode(F.col("text"), content, words).alias("c")).orderBy("doc_id").collect()
+    for row, text in zip(got, [*made, "", ""]):
+        ids = plain.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(row.c.ids, np.uint32).tolist() == ids
+        assert row.c.decoded == plain.decode(ids, skip_special_tokens=False)
+
+
 def test_automaton_numbers_words_in_order():
     words = sorted({"".join(random.Random(i).choices("abc", k=1 + i % 6)).encode() for i in range(300)})
     found = lexicon.Lexicon(*lexicon.pack_arrays(lexicon.build_automaton(words)))
@@ -183,6 +200,17 @@ def test_forest_recall(spark):
     assert sum(r.vec_id in best[r.query_id] for r in got) / 800 >= 0.9
 
 
+def test_forest_recall_with_vectors_of_any_length(spark):
+    draw = np.random.default_rng(5)
+    vectors = draw.standard_normal((8192, 64)) * draw.lognormal(0, 0.5, (8192, 1))
+    every = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    got = hash_forest.nearest(every.where("id < 40"), every, 20).collect()
+    scores = vectors[:40] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = [set(row) for row in np.argsort(-scores, axis=1)[:, :20].tolist()]
+    assert sum(r.vec_id in best[r.query_id] for r in got) / 800 >= 0.9
+
+
 def test_language_on_held_out_texts(spark):
     draw = random.Random(2)
     kinds = {"aa": "banana saga tall hat", "bb": "über öl grün schön", "cc": "пять слов или шесть"}
@@ -297,3 +325,73 @@ def test_rows_without_or_with_repeated_ids(spark):
     vectors = spark.createDataFrame([(None, [9.0]), (1, [2.0]), (2, [3.0])], "id long, vector array<double>")
     for search in (exact_search.top_products, hash_forest.nearest):
         assert {(r.query_id, r.vec_id, r.score) for r in search(vectors, vectors).collect()} == {(1, 2, 6), (2, 1, 6)}
+
+
+def test_a_random_key_is_found_and_prose_is_not(spark):
+    # All keys and words here are made up for the test.
+    draw, symbols = random.Random(3), "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    keys = ["9" + "".join(draw.choices(symbols, k=39)) for _ in range(40)]
+    prose = ["-".join(draw.choices(["state", "of", "the", "art", "well", "known", "2024"], k=9)) for _ in range(40)]
+    made = [f"ä key {key} and {words} end" for key, words in zip(keys, prose)] + [f"token={keys[0]} {keys[1]}"]
+    found = secret_scan.find_secrets(table(spark, made))
+    got = [row[0] for row in found.orderBy("doc_id").select(secret_scan.span_text(F.col("secrets.all"))).collect()]
+    right = sum(spans == "random:6:46" for spans in got[:-1])
+    assert right >= 32 and all(spans in ("random:6:46", "") for spans in got[:-1])
+    assert got[-1].split(",")[0] == "assign:0:46"  # the key within a known span isn't found twice
+    assert got[-1] in ("assign:0:46", "assign:0:46,random:47:87")
+
+
+def test_secrets_against_plain_version(spark):
+    # Made-up texts full of near misses of the known formats.
+    draw, want = random.Random(11), {}
+    parts = ["token", "PassWord", "api_key", '"', "'", " ", ":", "=", "abc12345", "AKIA", "Z9" * 6, "0123456789abcdef" * 2,
+             "\n", "ä", "secret=", "-.-"]
+    made = ["".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(300)]
+    for i, text in enumerate(made):
+        spans = [(m.start(), rank, m.end(), kind) for rank, (kind, pattern, group, least) in enumerate(secret_scan.KNOWN)
+                 for m in re.finditer(pattern, text) if len(m[group]) >= least]
+        clean, at = "", 0
+        for start, _, end, _ in sorted(spans):
+            clean += text[at:start] + "*" if start >= at else ""
+            at = max(at, end)
+        want[i] = (",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(spans)), clean + text[at:])
+    found = secret_scan.find_secrets(table(spark, made))
+    got = found.select("doc_id", secret_scan.span_text(F.col("secrets.known")),
+                       secret_scan.redact(F.col("text"), F.col("secrets.known"), "*"))
+    assert {row[0]: tuple(row[1:]) for row in got.collect()} == want
+
+
+def test_time_for_secrets_grows_with_the_text(spark):
+    # Made-up lists of checksums, as manifests have them.
+    def seconds(lines):
+        text = "".join(f"{hashlib.md5(str(i).encode()).hexdigest()}  file{i}\n" for i in range(lines))
+        docs = table(spark, [text]).cache()
+        docs.count()
+        begin = time.perf_counter()
+        found = secret_scan.find_secrets(docs)
+        found.select(secret_scan.redact(F.col("text"), F.col("secrets.all"))).collect()
+        return time.perf_counter() - begin
+
+    seconds(100)
+    short, long = seconds(4_000), seconds(8_000)
+    assert long < max(2.5 * short, 5)
+
+
+def test_stages_keep_columns_with_clashing_names(spark):
+    # The credential is made up for the test.
+    names = ["found", "_found", "row", "_row", "place", "repeats", "secrets", "Secrets_", "hits", "id", "text_key", "gone"]
+    passage = " ".join(WORDS[:80])
+    made = [(None, None), (None, "token = abcdefgh1"), (1, passage), (2, f"{passage} more words {' '.join(WORDS[90:300])}"),
+            (2, f"again {passage} {' '.join(WORDS[200:])}"), (3, "")]
+    rows = [(i, text, "aa", "s", len(text or ""), *[f"{n} {name}" for name in names]) for n, (i, text) in enumerate(made)]
+    docs = spark.createDataFrame(rows, f"{DOCS}, {', '.join(f'{name} string' for name in names)}")
+    left = {}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, "")
+        assert got.columns == docs.columns
+        left[name] = {int(row[5].split()[0]): row for row in got.collect()}
+        assert all(list(row[5:]) == [f"{n} {name}" for name in names] for n, row in left[name].items())
+    assert set(left["language"]) == {1, 2, 3, 4} and set(left["near-duplicates"]) == {1, 2, 3, 4, 5}
+    assert set(left["repeated-passages"]) == set(left["secrets"]) == set(range(6))
+    assert left["repeated-passages"][0].text is None and passage not in left["repeated-passages"][4].text
+    assert left["secrets"][1].text == "[removed]" and left["secrets"][0].text is None

@@ -8,6 +8,8 @@ tokenizer's own rules.
 
 from __future__ import annotations
 
+import re
+import sys
 import tempfile
 import unicodedata
 from collections import Counter
@@ -117,9 +119,20 @@ class Lexicon:
         return np.where(ended, number, -1)
 
 
+def unassigned() -> re.Pattern:
+    """Characters that this Python's tables lack; the tokenizer library may know them."""
+    known = [unicodedata.category(chr(code)) != "Cn" for code in range(sys.maxunicode + 1)]
+    edges = [code for code in range(1, len(known)) if known[code] != known[code - 1]] + [len(known)]
+    ranges = zip(edges[::2], edges[1::2])  # the first character is assigned
+    return re.compile("[" + "".join(f"{chr(first)}-{chr(end - 1)}" for first, end in ranges) + "]")
+
+
+UNASSIGNED = unassigned()
+
+
 def normal_form(text: str) -> str | None:
     """Composed, lower-case text; None if only the library splits it the same way."""
-    if _SEPARATORS.search(text):
+    if _SEPARATORS.search(text) or not text.isascii() and UNASSIGNED.search(text):
         return None
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
