@@ -58,6 +58,9 @@ JOBS = {
     "normalize_queue": pu.normalize_queue,
     "fill_defaults": pu.fill_defaults,
     "mark_removed_projects": pu.mark_removed_projects,
+    "project_record_changes": pu.project_record_changes,
+    "refresh_queue_records": pu.refresh_queue_records,
+    "coverage_map_tiles": ph.coverage_map_tiles,
     "queue_duplicates_report": pu.queue_duplicates_report,
     "queue_import_backlog": pu.queue_import_backlog,
     "top_uploading_projects": pu.top_uploading_projects,

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tidemark.functions.flags import TRACKED_FLAGS, normalized_flags
 from tidemark.functions.releases import day_before, first_day, open_end_date
 from tidemark.operators import history as hist
-from tidemark.operators import coverage
+from tidemark.operators import coverage, coverage_map
 from tidemark.session import read_table, work_path
 from tidemark.sources.tables import (
     append_catalog_record,
@@ -290,6 +290,20 @@ def release_diff_export(spark: SparkSession, tables_dir: str, deliveries: str |
     return spark.read.schema(changes.schema).parquet(deliveries).select(*changes.columns)
 
 
+def coverage_map_tiles(spark: SparkSession, tables_dir: str, layers: str | None = None) -> DataFrame:
+    """Current coverage summed up in square tiles; writes one layer per tile size below ``layers``."""
+    tiles = coverage_map.coverage_tiles(coverage_map.current_places(_cells(spark, tables_dir)))
+    layers = layers or work_path(spark, "map_tiles")
+    write_partitioned(tiles, layers, ["size"])
+    return spark.read.schema(tiles.schema).parquet(layers).select(*tiles.columns)
+
+
+def areas_without_lte(spark: SparkSession, tables_dir: str, reach: int = 5_000) -> DataFrame:
+    """Connected areas that lack LTE, over all states: where coverage has to be built."""
+    places = coverage_map.current_places(_cells(spark, tables_dir))
+    return coverage_map.areas_without(places, "lte", reach, work_path(spark, "areas"))
+
+
 def approx_distinct_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct cells per state and release (theta sketches)."""
     return coverage.approx_distinct_cells(_cells(spark, tables_dir))

@@ -14,11 +14,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.flags import TRACKED_FLAGS
 from tidemark.operators.history import RELEASE, STATE
 from tidemark.operators.history_store import HistoryStore
 from tidemark.plans.releases import DELIVERIES_TABLE, DELIVERY_SCHEMA, MARKS_SCHEMA, advance_marks, load_plan
 from tidemark.plans.site import fetch_and_report, judged_links, monitored_site
 from tidemark.session import read_table, release_small_sides, work_path
+from tidemark.sources.archives import LOADED_TYPES
 from tidemark.sources.fetch import Transport
 from tidemark.sources.tables import append_catalog_record, catalog_record, register_table, table_comment
 from tidemark.sources.versions import newest_list, put_in_force
@@ -71,20 +73,23 @@ def _run_folder(root: str, run: str | None) -> str:
 
 
 def update_coverage(spark: SparkSession, pages: DataFrame, archives: DataFrame, marks: DataFrame, root: str,
-                    run: str | None = None) -> list[tuple[int, str]]:
+                    run: str | None = None, store: HistoryStore | None = None,
+                    types: dict[str, str] = LOADED_TYPES) -> list[tuple[int, str]]:
     """The update from fetched pages and archives; see ``take_in`` for what it returns.
 
     ``marks`` are the watermarks of the first run; later ones go on from those below
     ``root``. Rejected archives and links that match no state are listed per run.
+    ``types`` are the columns to load, and ``store`` has the history if it isn't the one
+    below ``root``.
     """
     work, marks = _run_folder(root, run), stored_marks(spark, root, marks)
-    plan = load_plan(pages, archives, marks, f"{work}/unpacked")
+    plan = load_plan(pages, archives, marks, f"{work}/unpacked", types)
     plan["rows"].write.mode("overwrite").parquet(f"{work}/loaded")
     for report in ("rejected", "unmatched"):
         plan[report].write.mode("overwrite").parquet(f"{work}/{report}")
     release_small_sides()
     loaded = spark.read.schema(plan["rows"].schema).parquet(f"{work}/loaded")
-    return take_in(loaded, f"{work}/loaded", marks, coverage_store(spark, root), root, "update_coverage")
+    return take_in(loaded, f"{work}/loaded", marks, store or coverage_store(spark, root), root, "update_coverage")
 
 
 def update_from_site(starts: DataFrame, transport: Transport, marks: DataFrame, store: HistoryStore, root: str,
@@ -107,3 +112,19 @@ def monthly_coverage_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     update_from_site(*monitored_site(spark, tables_dir), read_table(spark, tables_dir, "state_marks"), store, root)
     store.quarantine().write.parquet(f"{root}/quarantine")
     return store.history()
+
+
+def adopt_new_column(spark: SparkSession, tables_dir: str, column: str = "nr_mmw") -> DataFrame:
+    """The history after an ingest that also loads and compares a new coverage column.
+
+    Releases without the column count as having no such coverage, so that its first
+    appearance marks only cells that have it as changed.
+    """
+    root = work_path(spark, "new_column")
+    cells = read_table(spark, tables_dir, "release_cells").withColumn(column, F.lit(None).cast("double"))
+    store = HistoryStore(spark, f"{root}/coverage", cells.schema, flags=(*TRACKED_FLAGS, column))
+    store.add(cells, "loaded before")
+    update_coverage(spark, *(read_table(spark, tables_dir, name) for name in (
+        "listing_pages", "release_archives", "state_marks")), root, store=store, types={**LOADED_TYPES, column: "double"})
+    store.quarantine().write.parquet(f"{root}/quarantine")
+    return store.history()

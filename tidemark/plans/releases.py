@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.flags import TRACKED_FLAGS
-from tidemark.functions.links import dataset_name, file_name
+from tidemark.functions.flags import TRACKED_FLAGS, normalized_flags
+from tidemark.functions.links import dataset_name, file_name, release_label
 from tidemark.operators import links as lk
 from tidemark.session import broadcast_if_small, read_table, release_small_sides, work_path
 from tidemark.sources import archives as ar
@@ -229,6 +229,52 @@ def advance_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(MARKS_SCHEMA).parquet(_run_ingest(spark, tables_dir)["marks"])
 
 
+def compared_ids(delivered: DataFrame, loaded: DataFrame) -> DataFrame:
+    """How each id of a state and release compares: equal, different, missing or surplus.
+
+    Both sides have partitioned, change_from, id and the flags. An id is equal if
+    both have the same set of distinct flag combinations. Rows without an id are left out.
+    """
+    key = ("partitioned", "change_from", "id")
+    sides = [df.where(F.col("id").isNotNull()).select(*key, *normalized_flags(), F.lit(here).alias("delivered"))
+             for df, here in ((delivered, True), (loaded, False))]
+    rows = sides[0].unionByName(sides[1]).groupBy(*key, *TRACKED_FLAGS).agg(
+        F.bool_or("delivered").alias("delivered"), F.bool_or(~F.col("delivered")).alias("loaded"))
+    ids = rows.groupBy(*key).agg(F.bool_or("delivered").alias("delivered"), F.bool_or("loaded").alias("loaded"),
+                                 F.bool_and(F.col("delivered") & F.col("loaded")).alias("equal"))
+    return ids.select(*key, F.when(F.col("equal"), "equal").when(~F.col("loaded"), "missing")
+                      .when(~F.col("delivered"), "surplus").otherwise("different").alias("result"))
+
+
+def verify_loaded_releases(spark: SparkSession, tables_dir: str, differences: str | None = None) -> DataFrame:
+    """Loaded cells against the archives delivered for them, per state and release.
+
+    The ids that are missing, surplus or different are written to ``differences``.
+    """
+    folder = work_path(spark, "verify")
+    archives, cells = _archives(spark, tables_dir), read_table(spark, tables_dir, "release_cells")
+    names = archives.select(F.col("path").alias("url"), F.lit(1).alias("position"), file_name("path").alias("href"))
+    owners = lk.match_links_to_states(names, _marks(spark, tables_dir)).select(
+        F.col("url").alias("path"), F.col("kennung").alias("partitioned"), release_label("href").alias("change_from"))
+    headers, data, _ = ar.split_members(ar.saved_lines(archives, folder))
+    delivered = ar.typed_rows(data, headers, ar.LOADED_TYPES).join(owners, "path")
+    releases = owners.select("partitioned", "change_from").distinct()
+    loaded = cells.join(releases, ["partitioned", "change_from"], "left_semi")
+
+    compared = compared_ids(delivered, loaded)
+    compared.write.mode("overwrite").parquet(f"{folder}/compared")
+    compared = spark.read.schema(compared.schema).parquet(f"{folder}/compared")
+    compared.where("result != 'equal'").write.mode("overwrite").parquet(differences or f"{folder}/differences")
+    counts = compared.groupBy("partitioned", "change_from").agg(
+        *[F.count_if(F.col("result") == result).alias(f"{result}_ids") for result in
+          ("equal", "different", "missing", "surplus")])
+    present = loaded.select("partitioned", "change_from", F.lit(True).alias("loaded")).distinct()
+    x = releases.join(present, ["partitioned", "change_from"], "left").join(counts, ["partitioned", "change_from"], "left")
+    release_small_sides()
+    return x.na.fill(False, ["loaded"]).na.fill(0).select(
+        F.col("partitioned").alias("kennung"), F.col("change_from").alias("release"), "loaded", "equal_ids",
+        "different_ids", "missing_ids", "surplus_ids")
+
 
 def page_anchor_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ``<a href>`` of the raw web pages (``pages``), any class, with its

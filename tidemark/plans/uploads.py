@@ -20,6 +20,7 @@ from tidemark.functions.uploads import (
     version_phase,
 )
 from tidemark.operators import queue as q
+from tidemark.operators import records
 from tidemark.operators import uploads as up
 from tidemark.operators.ids import with_sequential_ids
 from tidemark.session import read_table, work_path
@@ -329,3 +330,24 @@ def quarantine_bad_uploads(spark: SparkSession, tables_dir: str, side_table: str
     upload_problems(_all_layer_uploads(spark, tables_dir)).write.mode("overwrite").parquet(side_table)
     return spark.read.parquet(side_table)
 
+
+# --------------------------------------------------------------------------- project records
+
+def project_record_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change in the project records, column by column, with old and new value."""
+    return records.record_changes(_snapshots(spark, tables_dir))
+
+
+def refresh_queue_records(spark: SparkSession, tables_dir: str, refreshed: str | None = None) -> DataFrame:
+    """The project details of queued uploads after a refresh from the current records.
+
+    The whole refreshed queue is written to ``refreshed``; the stored one stays.
+    """
+    queue = _queue(spark, tables_dir)
+    latest = up.latest_per_key(_snapshots(spark, tables_dir).select("fid", "fod_id", *up.RECORD_COLUMNS))
+    refreshed = refreshed or work_path(spark, "refreshed_queue")
+    result = records.refreshed_queue(queue, latest)
+    result.write.mode("overwrite").parquet(refreshed)
+    return spark.read.schema(result.schema).parquet(refreshed).select(
+        "gid", "fod_id", "antragsteller", "regionalschluessel", "eakte", "foerdergegenstand", "status", "eingereicht",
+        "vdsl", "fttc", "ftth", "fttb", "call", "changed")
