@@ -5,6 +5,7 @@
     python -m tidemark ingest --tables /data/tables --deliveries /data/deliveries \\
         --marks /data/state_marks --out /data/ingest_run
     python -m tidemark update --tables /data/tables --out /data/coverage
+    python -m tidemark monthly --start https://site/downloads --marks /data/state_marks --out /data/coverage
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import datetime as dt
 
 from tidemark.plans import history, monthly, releases, uploads
 from tidemark.session import build_session, read_table
+from tidemark.sources.fetch import fetch_urls
 from tidemark.sources.tables import path_exists
 
 
@@ -37,6 +39,10 @@ def main(argv=None) -> None:
     u = sub.add_parser("update", help="load new releases and update the history with them")
     u.add_argument("--tables", required=True)
     u.add_argument("--out", required=True, help="folder that all monthly runs share")
+    m = sub.add_parser("monthly", help="fetch a site, load what is new and update the history with it")
+    m.add_argument("--start", required=True, nargs="+", help="addresses of the pages with download links")
+    m.add_argument("--marks", required=True, help="watermarks for the first run; later ones use those below --out")
+    m.add_argument("--out", required=True, help="folder that all monthly runs share")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -54,6 +60,11 @@ def main(argv=None) -> None:
             read_table(spark, args.tables, name) for name in ("listing_pages", "release_archives", "state_marks")),
             args.out)
         print(f"releases written: {len(written)}")
+    elif args.job == "monthly":
+        starts = spark.createDataFrame([(url,) for url in args.start], "url string")
+        written = monthly.update_from_site(starts, fetch_urls, spark.read.parquet(args.marks),
+                                           monthly.coverage_store(spark, args.out), args.out)
+        print(f"releases written: {len(written)}")
     else:
         # A later run goes on from the watermarks that the last one wrote.
         marks = (spark.read.parquet(args.marks) if path_exists(spark, args.marks)
