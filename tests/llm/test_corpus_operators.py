@@ -257,6 +257,22 @@ def test_licenses(spark):
     assert (got[4].n_named, got[4].first_word, got[4].last_word, got[3].n_words) == (4, 0, 7, 0)
 
 
+def test_licence_names_against_plain_version(spark):
+    draw, phrases = random.Random(9), {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+    parts = ["MIT", "license", "Apache", "general", "public", "licenseé", "2", "mit"]
+    made = ["".join(draw.choice(parts) + draw.choice([" ", "-", "\n", ", "]) for _ in range(draw.randint(0, 60)))
+            for _ in range(200)]
+    want = {}
+    for i, text in enumerate(made):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda c: c[0].lower(), text))
+        places = [(at, label) for phrase, label in phrases.items() for at in range(len(words))
+                  if words[at:at + len(phrase.split())] == phrase.split()]
+        want[i] = (len(words), len(places), min(places)[0] if places else None, max(places)[0] if places else None,
+                   sorted({label for _, label in places}))
+    got = license_scan.scan_licenses(table(spark, made), phrases=phrases).collect()
+    assert {r.doc_id: (r.n_words, r.n_named, r.first_word, r.last_word, r.named) for r in got} == want
+
+
 def test_distrust_spreads_against_links(spark):
     def link(host):
         return f'<a href="https://{host}/x">x</a>'
@@ -316,7 +332,7 @@ def test_rows_without_or_with_repeated_ids(spark):
                                  "doc_id long, text string")
     found = license_scan.scan_licenses(docs).select("doc_id", "labels").collect()
     assert sorted((r.doc_id or 0, r.labels) for r in found) == [
-        (0, ["cc-by"]), (0, ["cc-by"]), (1, ["cc-by"]), (2, []), (2, [])]
+        (0, []), (0, ["cc-by"]), (1, ["cc-by"]), (2, []), (2, [])]
     packed = packing.pack_documents(docs, tokens.tokenizer_file("byte_bpe_50k.json")).collect()
     assert sorted(r.doc_id or 0 for r in packed) == [0, 0, 1, 2, 2]
     places = sorted((r.offset, r.length) for r in packed)

@@ -53,7 +53,7 @@ def phrase_hashes(phrases: list[str], size: int) -> np.ndarray:
 
 
 def named_licenses(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
-    """Places of licence names per text: id, n_words, n_named, first_word, last_word, named."""
+    """Places of licence names per text: id, doc, n_words, n_named, first_word, last_word, named."""
     sizes = {phrase: len(phrase.split()) for phrase in phrases}
     wanted = [(sizes[phrase], phrase_hashes([phrase], sizes[phrase])[0], label) for phrase, label in phrases.items()]
 
@@ -80,13 +80,14 @@ def named_licenses(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
                     labels[i].add(wanted[kind][2])
                 none = last < 0
                 yield pa.record_batch({
-                    "id": batch.column(0).slice(begin, rows), "n_words": np.diff(texts.first),
+                    "id": batch.column(0).slice(begin, rows), "doc": batch.column(2).slice(begin, rows),
+                    "n_words": np.diff(texts.first),
                     "n_named": np.bincount(owner, minlength=rows), "first_word": pa.array(first, mask=none),
                     "last_word": pa.array(last, mask=none),
                     "named": pa.array([sorted(x) for x in labels], pa.list_(pa.string()))})
 
-    return docs.select("id", "text").mapInArrow(places, "id long, n_words long, n_named long, first_word long, "
-                                                        "last_word long, named array<string>")
+    return docs.select("id", "text", "doc").mapInArrow(
+        places, "id long, doc long, n_words long, n_named long, first_word long, last_word long, named array<string>")
 
 
 def rolling_grams(docs: DataFrame) -> DataFrame:
@@ -146,16 +147,17 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``labels`` (sorted lists), ``notices`` and ``score``: 1 if a phrase names a
     licence, else the largest share found of a template, else 0. ``least`` is
     the share that a notice needs. A null text counts as empty. Rows that repeat
-    an id, or have none, share their notices.
+    an id, or have none, are judged by their own text.
     """
     bound_batches(docs.sparkSession)
-    docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(id_col, text_col).alias("id"),
+                       F.col(text_col).alias("text"))
     found = notices(docs, templates, least).groupBy("id").agg(
         F.collect_set("label").alias("labels"), F.max("share").alias("share"),
         F.collect_list(F.struct("start", "end", "label", "share")).alias("notices"))
     named = named_licenses(docs, PHRASES if phrases is None else phrases)
     none = F.array().cast("array<string>")
-    return named.join(found.withColumnRenamed("id", "of"), F.col("id").eqNullSafe(F.col("of")), "left").select(
-        F.col("id").alias(id_col), "n_words", "n_named", "first_word", "last_word", "named",
+    return named.join(found, "id", "left").select(
+        F.col("doc").alias(id_col), "n_words", "n_named", "first_word", "last_word", "named",
         F.array_sort(F.array_union("named", F.coalesce("labels", none))).alias("labels"), "notices",
         F.when(F.col("n_named") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))
