@@ -293,34 +293,47 @@ def one_sided_keys(cells: DataFrame, calendar: DataFrame) -> DataFrame:
 def release_differences(kept: DataFrame, calendar: DataFrame, flags=TRACKED_FLAGS) -> DataFrame:
     """Cells added, removed or changed by each release against the state's previous one.
 
-    ``kept`` also has the geometry, ``geom``. A cell that stays without a
-    geometry of its own takes that of the previous release. Applying the rows
-    of a release to the previous one's cells and flags gives those of the release.
+    Applying the rows of a release to the previous one's cells and flags gives those
+    of the release.
     """
     cal = calendar.select(STATE, RELEASE, "prev_release", "next_release")
     w = Window.partitionBy(STATE, ID).orderBy(RELEASE)
     x = kept.join(cal, [STATE, RELEASE]).withColumn("_norm", _norm_struct(flags)).withColumns({
-        "_seen": F.lag(F.struct(RELEASE, "_norm", "geom")).over(w), "_after": F.lead(RELEASE).over(w)})
+        "_seen": F.lag(F.struct(RELEASE, "_norm")).over(w), "_after": F.lead(RELEASE).over(w)})
     follows = F.col(f"_seen.{RELEASE}").eqNullSafe(F.col("prev_release"))
-    none = F.lit(None)
 
-    def entry(release, prev, change, geom, old, new):
+    def entry(release, prev, change, old, new):
         return F.struct(release.alias("release"), prev.alias("prev_release"), F.lit(change).alias("change"),
-                        geom.alias("geom"), old.alias("old"), new.alias("new"))
+                        old.alias("old"), new.alias("new"))
 
-    norm, missing = F.col("_norm"), none.cast(x.schema["_norm"].dataType)
+    norm, missing = F.col("_norm"), F.lit(None).cast(x.schema["_norm"].dataType)
     release, prev, later = F.col(RELEASE), F.col("prev_release"), F.col("next_release")
     entries = F.array(
-        F.when(prev.isNotNull() & ~follows, entry(release, prev, "added", F.col("geom"), missing, norm)),
+        F.when(prev.isNotNull() & ~follows, entry(release, prev, "added", missing, norm)),
         F.when(prev.isNotNull() & follows & (norm != F.col("_seen._norm")),
-               entry(release, prev, "changed", F.coalesce("geom", "_seen.geom"), F.col("_seen._norm"), norm)),
-        F.when(later.isNotNull() & ~F.col("_after").eqNullSafe(later),
-               entry(later, release, "removed", F.col("geom"), norm, missing)))
+               entry(release, prev, "changed", F.col("_seen._norm"), norm)),
+        F.when(later.isNotNull() & ~F.col("_after").eqNullSafe(later), entry(later, release, "removed", norm, missing)))
     rows = x.select(STATE, ID, F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e"))
-    return rows.select(STATE, "e.release", "e.prev_release", ID, "e.change", "e.geom",
+    return rows.select(STATE, "e.release", "e.prev_release", ID, "e.change",
                        *[F.col(f"e.{side}.{c}").alias(f"{side}_{c}") for c in flags for side in ("old", "new")])
 
 
+def with_geometry(changes: DataFrame, cells: DataFrame) -> DataFrame:
+    """The rows of ``release_differences`` with the geometry, ``geom``, of their cells.
+
+    An added cell has that of its release, a removed one that of the release before,
+    and a changed one the newer of both. Only the changed cells' geometry is looked up.
+    """
+    key = (STATE, "release", ID)
+    own = F.when(F.col("change") != "removed", F.col("release"))
+    before = F.when(F.col("change") != "added", F.col("prev_release"))
+    wanted = changes.select(*key, F.explode(F.array_compact(F.array(own, before))).alias(RELEASE))
+    found = cells.where(F.col("geom").isNotNull()).select(STATE, RELEASE, ID, "geom").join(wanted, [STATE, RELEASE, ID])
+    newest = found.groupBy(*key).agg(F.max_by("geom", RELEASE).alias("geom"))
+    at = changes.columns.index("change") + 1
+    return changes.join(newest, list(key), "left").select(*changes.columns[:at], "geom", *changes.columns[at:])
+
+
 def _states_with(calendar: DataFrame, release: str) -> DataFrame:
     return calendar.where(F.col(RELEASE) == release).select(STATE).distinct()
 

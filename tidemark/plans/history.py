@@ -283,8 +283,11 @@ def release_diff_export(spark: SparkSession, tables_dir: str, deliveries: str |
     replaces them all, so a delivery that is no longer needed goes too.
     """
     cells = _cells(spark, tables_dir)
-    kept, _ = hist.keep_distinct_cells(cells, (*TRACKED_FLAGS, "geom"))
-    changes = hist.release_differences(kept, hist.release_calendar(cells))
+    kept, _ = hist.keep_distinct_cells(cells)
+    found = hist.release_differences(kept, hist.release_calendar(cells))
+    changed = work_path(spark, "changed_cells")
+    found.write.parquet(changed)
+    changes = hist.with_geometry(spark.read.schema(found.schema).parquet(changed), cells)
     deliveries = deliveries or work_path(spark, "release_differences")
     write_partitioned(changes, deliveries, [hist.STATE, "release"])
     return spark.read.schema(changes.schema).parquet(deliveries).select(*changes.columns)
