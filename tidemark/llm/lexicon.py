@@ -119,20 +119,29 @@ class Lexicon:
         return np.where(ended, number, -1)
 
 
-def unassigned() -> re.Pattern:
-    """Characters that this Python's tables lack; the tokenizer library may know them."""
-    known = [unicodedata.category(chr(code)) != "Cn" for code in range(sys.maxunicode + 1)]
+def doubtful_characters() -> re.Pattern:
+    """Characters that this Python's tables lack, up to U+FFFF, and all beyond.
+
+    Few ranges lie beyond, as a search would try them one by one.
+    """
+    known = [unicodedata.category(chr(code)) != "Cn" for code in range(0x10000)]
     edges = [code for code in range(1, len(known)) if known[code] != known[code - 1]] + [len(known)]
     ranges = zip(edges[::2], edges[1::2])  # the first character is assigned
-    return re.compile("[" + "".join(f"{chr(first)}-{chr(end - 1)}" for first, end in ranges) + "]")
+    return re.compile("[" + "".join(f"{chr(first)}-{chr(end - 1)}" for first, end in ranges) + f"\U00010000-{chr(sys.maxunicode)}]")
+
+
+DOUBTFUL = doubtful_characters()
 
 
-UNASSIGNED = unassigned()
+def has_unassigned(text: str) -> bool:
+    """Whether a text has characters newer than this Python; the tokenizer library may know them."""
+    return not text.isascii() and DOUBTFUL.search(text) is not None and any(
+        unicodedata.category(character) == "Cn" for character in set(text))
 
 
 def normal_form(text: str) -> str | None:
     """Composed, lower-case text; None if only the library splits it the same way."""
-    if _SEPARATORS.search(text) or not text.isascii() and UNASSIGNED.search(text):
+    if _SEPARATORS.search(text) or has_unassigned(text):
         return None
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
