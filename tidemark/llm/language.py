@@ -127,7 +127,8 @@ def train(rows: DataFrame, *, per_language: int = 400) -> Model:
     The classifier learns from a sample of about ``per_language`` rows of each
     label, chosen by a hash of ``key`` (all rows of rarer labels). A fifth of it
     only sets the temperature. Rows with a null text or label are left out;
-    without any row the model knows no language.
+    without any row the model knows no language. More than ``MOST_LANGUAGES`` different
+    labels raise an error, as the sample of every label reaches the driver.
     """
     bound_batches(rows.sparkSession)
     rows = rows.where("text is not null and label is not null")
