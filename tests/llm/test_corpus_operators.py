@@ -24,6 +24,7 @@ from tidemark.llm import (
     secret_scan,
     simhash,
     tokens,
+    vectors,
 )
 from tidemark.llm.components import connected_components
 from tidemark.llm.tables import WorkTables
@@ -189,6 +190,22 @@ def test_vector_searches(spark):
         assert search(asked.limit(0), every.limit(0), 20).count() == 0
 
 
+def test_search_over_many_tiles(spark, monkeypatch):
+    for name, size in (("SHARD_ROWS", 10), ("QUERY_ROWS", 7), ("MERGE_WIDTH", 2)):
+        monkeypatch.setattr(vectors, name, size)
+    base = np.random.default_rng(6).integers(-3, 4, (300, 8))
+    rows = [(i, v.astype(float).tolist()) for i, v in enumerate(base)]
+    every = spark.createDataFrame(rows, "id long, vector array<double>")
+    for search in (exact_search.top_products, hash_forest.nearest):
+        found = search(every.where("id % 20 = 0"), every, 5)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" in plan and "Broadcast" not in plan  # no vectors pass through the driver
+        want = {(i, rank, j, -score) for i in range(0, 300, 20) for rank, (score, j) in enumerate(
+            sorted((-int(base[i] @ base[j]), j) for j in range(300) if j != i)[:5], 1)}
+        got = found.collect()
+        assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
 def test_forest_recall(spark):
     vectors = np.random.default_rng(4).standard_normal((8192, 64))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)

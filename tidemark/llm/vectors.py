@@ -50,6 +50,16 @@ def blocks(rows: DataFrame, size: int, tables: WorkTables) -> tuple[DataFrame, i
     return tables.save(packed.select(F.spark_partition_id().alias("block"), "*")), count
 
 
+def tiles(shards: DataFrame, asked: DataFrame) -> DataFrame:
+    """Every stored row of ``shards`` with every one of ``asked``.
+
+    Each task reads its part of both tables from storage, so that no side is
+    shuffled, copied for its partners or collected by the driver, however small
+    its compressed files are. ``asked`` is the side a task holds in memory.
+    """
+    return shards.hint("shuffle_replicate_nl").crossJoin(asked)
+
+
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, ...]]]
 
 
@@ -67,8 +77,9 @@ def search_tiles(queries: DataFrame, candidates: DataFrame, k: int, search: Sear
 
     Both sides have columns id and vector. Every block of queries meets every
     shard of candidates as one tile, in which ``search`` returns the best rows.
-    The lists of a query are merged in a tree, never more than ``MERGE_WIDTH``
-    at once. Rows without an id take no part.
+    A task merges the lists of its own shards; those of different tasks are
+    merged in a tree, never more than ``MERGE_WIDTH`` at once. Rows without an
+    id take no part.
     """
     queries, candidates = queries.where("id is not null"), candidates.where("id is not null")
     tables = WorkTables(queries.sparkSession, "tiles")
@@ -80,22 +91,28 @@ def search_tiles(queries: DataFrame, candidates: DataFrame, k: int, search: Sear
             return (np.frombuffer(row[f"{side}_ids"], np.int64),
                     np.frombuffer(row[f"{side}_data"]).reshape(-1, row[f"{side}_width"]))
 
+        best = {}  # by block of queries: their ids, a shard of this task, and (row, id, score) of the best so far
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
                 (q_ids, q), (c_ids, c) = matrix(row, "q"), matrix(row, "c")
                 width = max(q.shape[1], c.shape[1])
                 q, c = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (q, c))
-                for rows, ids, scores in search(q_ids, q, c_ids, c):
-                    yield pa.record_batch({
-                        "query_id": q_ids[rows], "shard": np.full(len(rows), row["block"], np.int32),
-                        "vec_id": ids, "score": scores.astype(np.int64 if score == "long" else np.float64)})
-
-    named = asked.select(F.col("ids").alias("q_ids"), F.col("width").alias("q_width"), F.col("data").alias("q_data"),
-                         F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("block"))
-    tiles = shards.select("block", F.col("ids").alias("c_ids"), F.col("width").alias("c_width"),
-                          F.col("data").alias("c_data")).join(named, "block")
-    found = tiles.mapInArrow(run, f"query_id long, shard int, vec_id long, score {score}")
+                lists = [*search(q_ids, q, c_ids, c)]
+                if row["q_block"] in best:
+                    lists.append(best[row["q_block"]][2])
+                rows, ids, scores = (np.concatenate(part) for part in zip(*lists))
+                best[row["q_block"]] = q_ids, row["c_block"], best_of_tile(scores, rows, ids, k)
+        for q_ids, shard, (rows, ids, scores) in best.values():
+            yield pa.record_batch({
+                "query_id": q_ids[rows], "shard": np.full(len(rows), shard, np.int32),
+                "vec_id": ids, "score": scores.astype(np.int64 if score == "long" else np.float64)})
+
+    def side(table: DataFrame, name: str) -> DataFrame:
+        return table.select(*(F.col(column).alias(f"{name}_{column}") for column in table.columns))
+
+    found = tiles(side(shards, "c"), side(asked, "q")).mapInArrow(
+        run, f"query_id long, shard int, vec_id long, score {score}")
 
     best = found.groupBy("query_id", "shard").agg(F.array_sort(F.collect_list(
         F.struct((-F.col("score")).alias("order"), "vec_id"))).alias("top"))
