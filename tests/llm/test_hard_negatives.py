@@ -20,7 +20,8 @@ def plain_version(anchors, rows, positives=5, negatives=3):
 
 
 @pytest.mark.parametrize("largest", [1, 300, 2**24, 2**27])
-def test_scores_are_inner_products(largest):
+def test_scores_are_inner_products(largest, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "LOOKUP_ROWS", 10)
     draw = np.random.default_rng(largest)
     anchors, others = (draw.integers(-largest, largest, (n, 19), endpoint=True) for n in (5, 33))
     assert (scores(anchors, bit_planes(others)) == anchors @ others.T).all()
@@ -37,6 +38,12 @@ def test_mining_against_plain_version(spark, monkeypatch):
     assert len(want) > 100 and sorted(map(tuple, got)) == want
 
 
+def test_no_vectors_pass_through_the_driver(spark):
+    table = spark.createDataFrame([(i, i % 2, [i, 1]) for i in range(40)], SCHEMA)
+    plan = mine(table, table)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Broadcast" not in plan
+
+
 def test_odd_rows(spark):
     rows = [(1, 1, [10, 0]), (2, 1, [10]), (3, 2, [8, 3]), (3, 2, [9, 9]), (4, 2, [8, None]), (5, None, [8, 0]),
             (None, 2, [8, 0]), (6, 2, None), (7, 2, [0, 5]), (8, 3, []), (1, 1, [10, 0])]

@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import WorkTables
-from tidemark.llm.vectors import best_of_tile
+from tidemark.llm.vectors import best_of_tile, tiles
 
 SHARD_ROWS = 8_192
 ANCHOR_ROWS = 1_024
-TABLE_ANCHORS = 32  # anchors whose tables are looked up together
+TABLE_ANCHORS = 64  # anchors whose tables are looked up together
+LOOKUP_ROWS = 1_024  # candidates looked up together, so that their sums stay in the processor's cache
 
 
 def bit_planes(vectors: np.ndarray) -> np.ndarray:
@@ -45,16 +46,20 @@ def scores(anchors: np.ndarray, planes: np.ndarray) -> np.ndarray:
     """Inner products of all anchors with the candidates of the bit planes: anchor, candidate."""
     sums = subset_sums(anchors)
     total = np.zeros((planes.shape[2], len(anchors)), anchors.dtype)
-    for number in reversed(range(len(planes))):
-        total <<= 1
-        add = np.subtract if number == len(planes) - 1 else np.add  # the sign plane counts negative
-        for table, subset in zip(sums, planes[number]):
-            add(total, table[subset], out=total)
+    for i in range(0, len(total), LOOKUP_ROWS):
+        part = total[i:i + LOOKUP_ROWS]
+        found = np.empty_like(part)
+        for number in reversed(range(len(planes))):
+            part <<= 1
+            add = np.subtract if number == len(planes) - 1 else np.add  # the sign plane counts negative
+            for table, subset in zip(sums, planes[number, :, i:i + LOOKUP_ROWS]):
+                np.take(table, subset, axis=0, out=found, mode="clip")
+                add(part, found, out=part)
     return total.T
 
 
-def packed(rows: DataFrame, size: int, tables: WorkTables) -> tuple[DataFrame, int]:
-    """Blocks of about ``size`` rows, each an Arrow table in one binary value; and their number."""
+def packed(rows: DataFrame, size: int, tables: WorkTables) -> DataFrame:
+    """Blocks of about ``size`` rows, each an Arrow table in one binary value."""
     count = max(1, -(-rows.count() // size))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,8 +71,7 @@ def packed(rows: DataFrame, size: int, tables: WorkTables) -> tuple[DataFrame, i
                     stream.write_batch(batch)
             yield pa.record_batch({"data": pa.array([out.getvalue().to_pybytes()], pa.binary())})
 
-    blocks = rows.repartition(count).mapInArrow(pack, "data binary")
-    return tables.save(blocks.select(F.spark_partition_id().alias("block"), "data")), count
+    return tables.save(rows.repartition(count).mapInArrow(pack, "data binary"))
 
 
 def matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -82,18 +86,17 @@ def matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
 Choose = Callable[[dict, np.ndarray, np.ndarray, np.ndarray], Iterator[tuple]]
 
 
-def scan(anchors: DataFrame, shards: DataFrame, count: int, choose: Choose, schema: str,
-         tables: WorkTables) -> DataFrame:
+def scan(anchors: DataFrame, shards: DataFrame, choose: Choose, schema: str, tables: WorkTables) -> DataFrame:
     """Score every anchor with every shard, and return what ``choose`` keeps of each anchor's scores.
 
     ``choose`` gets the anchor's row and the shard's ids, labels and scores.
     """
-    asked, _ = packed(anchors, ANCHOR_ROWS, tables)
+    asked = packed(anchors, ANCHOR_ROWS, tables)
     names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for own, other in zip(*batch.columns):
+            for other, own in zip(*batch.columns):
                 own, other = (pa.ipc.open_stream(side.as_buffer()).read_all() for side in (own, other))
                 width = max(pa.compute.max(pa.compute.list_value_length(side["vector"])).as_py() for side in (own, other))
                 asked, found = matrix(own["vector"], width), matrix(other["vector"], width)
@@ -107,8 +110,7 @@ def scan(anchors: DataFrame, shards: DataFrame, count: int, choose: Choose, sche
                     if kept:
                         yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*kept)], names)
 
-    pairs = asked.select(F.col("data").alias("own"), F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("block"))
-    return pairs.join(shards, "block").select("own", "data").mapInArrow(run, schema)
+    return tiles(shards, asked.withColumnRenamed("data", "own")).mapInArrow(run, schema)
 
 
 def first(found: DataFrame, k: int, score: str, id_: str, *by: str) -> DataFrame:
@@ -142,17 +144,18 @@ def mine(anchors: DataFrame, candidates: DataFrame, *, positives: int = 5, negat
 
     tables = WorkTables(candidates.sparkSession, "negatives")
     anchors = tables.save(valid(anchors))
-    shards, count = packed(valid(candidates), SHARD_ROWS, tables)
+    shards = packed(valid(candidates), SHARD_ROWS, tables)
 
     def same_label(row: dict, ids: np.ndarray, labels: np.ndarray, score: np.ndarray) -> Iterator[tuple]:
         own = np.flatnonzero((labels == row["label"]) & (ids != row["id"]))
         _, found, score = best_of_tile(score[own].astype(np.int64), np.zeros(len(own), int), ids[own], positives)
         return zip([row["id"]] * len(found), found.tolist(), score.tolist())
 
-    nearest = first(scan(anchors, shards, count, same_label, "id long, positive_id long, score long", tables),
+    nearest = first(scan(anchors, shards, same_label, "id long, positive_id long, score long", tables),
                     positives, "score", "positive_id", "id")
     goals = nearest.groupBy("id").agg(F.collect_list(F.struct("positive_id", "score")).alias("goals"))
-    asked = tables.save(anchors.join(goals, "id"))
+    # A merge join: the anchors' files are small for what they hold, and would be broadcast through the driver.
+    asked = tables.save(anchors.join(goals.hint("merge"), "id"))
 
     def other_label(row: dict, ids: np.ndarray, labels: np.ndarray, score: np.ndarray) -> Iterator[tuple]:
         score = score.astype(np.int64)
@@ -166,7 +169,7 @@ def mine(anchors: DataFrame, candidates: DataFrame, *, positives: int = 5, negat
                 if 100 * score[i] >= low * goal["score"]:
                     yield row["id"], goal["positive_id"], int(ids[i]), goal["score"], int(score[i])
 
-    found = scan(asked, shards, count, other_label, "anchor_id long, positive_id long, negative_id long, "
+    found = scan(asked, shards, other_label, "anchor_id long, positive_id long, negative_id long, "
                  "positive_score long, negative_score long", tables)
     return first(found, negatives, "negative_score", "negative_id", "anchor_id", "positive_id").select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
